@@ -1,0 +1,36 @@
+"""Every ready-made job by name."""
+
+from __future__ import annotations
+
+from stockpulse.plans import inventory as I
+
+JOBS = {
+    "on_hand": I.on_hand,
+    "low_stock_alerts": I.low_stock_alerts,
+    "enriched_movements": I.enriched_movements,
+    "bin_balance": I.bin_balance,
+    "latest_movements": I.latest_movements,
+    "outbound_velocity": I.outbound_velocity,
+    "daily_outbound": I.daily_outbound,
+    "adjustment_watch": I.adjustment_watch,
+    "current_products": I.current_products,
+    "current_bins": I.current_bins,
+    "current_sites": I.current_sites,
+    "current_ledger": I.current_ledger,
+    "change_counts": I.change_counts,
+    "label_change_ops": I.label_change_ops,
+    "compact_change_store": I.compact_change_store,
+    "product_history": I.product_history,
+    "bin_site_moves": I.bin_site_moves,
+    "min_stock_changes": I.min_stock_changes,
+    "duplicate_deliveries": I.duplicate_deliveries,
+    "late_movements": I.late_movements,
+    "sku_stock_lookup": I.sku_stock_lookup,
+    "negative_balances": I.negative_balances,
+    "site_stock_summary": I.site_stock_summary,
+    "top_outbound_skus": I.top_outbound_skus,
+    "days_of_cover": I.days_of_cover,
+    "adjustment_summary": I.adjustment_summary,
+    "sign_mismatches": I.sign_mismatches,
+    "unplaced_movements": I.unplaced_movements,
+}

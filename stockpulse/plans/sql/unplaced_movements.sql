@@ -1,0 +1,7 @@
+-- unplaced movements
+WITH
+sites AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM warehouse_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+bins AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM bin_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+products AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM product_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+movements AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM movement_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false)))
+SELECT m.id, m.product_id, m.location_id, m.type, m.qty, m.created_at, CASE WHEN p.id IS NULL THEN 'no_product' WHEN l.id IS NULL THEN 'no_bin' WHEN w.id IS NULL THEN 'no_site' END AS reason FROM movements m LEFT JOIN products p ON m.product_id = p.id LEFT JOIN bins l ON m.location_id = l.id LEFT JOIN sites w ON l.warehouse_id = w.id WHERE p.id IS NULL OR l.id IS NULL OR w.id IS NULL;
