@@ -33,4 +33,15 @@ JOBS = {
     "adjustment_summary": I.adjustment_summary,
     "sign_mismatches": I.sign_mismatches,
     "unplaced_movements": I.unplaced_movements,
+    "resolve_movements": I.resolve_movements,
+    "unresolved_requests": I.unresolved_requests,
+    "what_if_alerts": I.what_if_alerts,
+    "what_if_alert_diff": I.what_if_alert_diff,
+    "constraint_violations": I.constraint_violations,
+    "reconcile_on_hand": I.reconcile_on_hand,
+    "dimension_restatement": I.dimension_restatement,
+    "stock_as_of": I.stock_as_of,
+    "capture_lag_percentiles": I.capture_lag_percentiles,
+    "daily_closing_stock": I.daily_closing_stock,
+    "stockout_episodes": I.stockout_episodes,
 }

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from stockpulse.operators import audits as A
 from stockpulse.operators import changes as C
+from stockpulse.operators import requests as R
 from stockpulse.operators import stock as S
-from stockpulse.sources.tables import ChangeLogs
+from stockpulse.sources.tables import ChangeLogs, read_table
 
 
 def _logs(spark: SparkSession, base_dir: str) -> ChangeLogs:
@@ -152,3 +156,67 @@ def sign_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 def unplaced_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current movements that cannot reach on-hand, with the reason."""
     return S.unplaced_movements(_logs(spark, base_dir))
+
+
+def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "movement_requests")
+
+
+def resolve_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proposed movement lines resolved to ledger rows (not yet appended)."""
+    return R.resolve_movements(_requests(spark, base_dir), _logs(spark, base_dir))
+
+
+def unresolved_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proposed movement lines that cannot be placed, with the reason."""
+    return R.unresolved_requests(_requests(spark, base_dir), _logs(spark, base_dir))
+
+
+def what_if_alerts(spark: SparkSession, base_dir: str, batch_ref: str = "DRY-00-00001") -> DataFrame:
+    """Alerts as they would stand if one batch of proposed lines were booked."""
+    return R.what_if_alerts(_requests(spark, base_dir), _logs(spark, base_dir), batch_ref)
+
+
+def what_if_alert_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch of proposed lines, the alerts it would raise, clear or change."""
+    return R.what_if_alert_diff(_requests(spark, base_dir), _logs(spark, base_dir))
+
+
+def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows breaking the declared constraints of the source tables."""
+    return A.constraint_violations(_logs(spark, base_dir))
+
+
+def reconcile_on_hand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys where a plain sum over the change topic differs from the compacted ledger."""
+    return A.reconcile_on_hand(_logs(spark, base_dir))
+
+
+def dimension_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balances that change when valued against current rather than at-the-time dimensions."""
+    return A.dimension_restatement(_logs(spark, base_dir))
+
+
+def stock_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-04-01 00:00:00") -> DataFrame:
+    """On-hand exactly as the maintained table stood at a past moment (UTC)."""
+    moment = datetime.datetime.fromisoformat(as_of).replace(tzinfo=datetime.timezone.utc)
+    cutoff = int(moment.timestamp() * 1000)
+    logs = _logs(spark, base_dir)
+    cut = ChangeLogs(*(df.filter(F.col("__source_ts_ms") <= cutoff)
+                       for df in (logs.sites, logs.bins, logs.products, logs.movements)))
+    return S.on_hand(cut)
+
+
+def capture_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of capture delay per day."""
+    return A.capture_lag_percentiles(_logs(spark, base_dir).movements)
+
+
+def daily_closing_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net change and closing stock per site, SKU and day."""
+    return A.daily_closing_stock(_logs(spark, base_dir))
+
+
+def stockout_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which the running stock of a SKU at a site stood at or below zero."""
+    return A.stockout_episodes(_logs(spark, base_dir))

@@ -1,0 +1,8 @@
+-- daily closing stock
+WITH
+sites AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM warehouse_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+bins AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM bin_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+products AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM product_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+movements AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM movement_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+placed AS (SELECT m.*, l.warehouse_id, w.code AS warehouse_code, w.name AS warehouse_name, p.sku, p.name AS product_name, p.unit, p.min_stock FROM movements m JOIN bins l ON m.location_id = l.id JOIN sites w ON l.warehouse_id = w.id JOIN products p ON m.product_id = p.id)
+SELECT warehouse_code, sku, day, net_change, CAST(sum(net_change) OVER (PARTITION BY warehouse_code, sku ORDER BY day ROWS UNBOUNDED PRECEDING) AS BIGINT) AS closing_on_hand FROM (SELECT warehouse_code, sku, CAST(created_at AS DATE) AS day, CAST(sum(qty) AS BIGINT) AS net_change FROM placed WHERE created_at IS NOT NULL GROUP BY ALL);

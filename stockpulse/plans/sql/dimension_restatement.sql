@@ -1,0 +1,16 @@
+-- dimension restatement
+WITH
+sites AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM warehouse_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+bins AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM bin_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+products AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM product_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+movements AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM movement_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+placed AS (SELECT m.*, l.warehouse_id, w.code AS warehouse_code, w.name AS warehouse_name, p.sku, p.name AS product_name, p.unit, p.min_stock FROM movements m JOIN bins l ON m.location_id = l.id JOIN sites w ON l.warehouse_id = w.id JOIN products p ON m.product_id = p.id),
+on_hand AS (SELECT warehouse_code, sku, warehouse_name, product_name, unit, CAST(max(coalesce(min_stock, 0)) AS INTEGER) AS min_stock, CAST(sum(qty) AS BIGINT) AS on_hand, date_trunc('millisecond', max(created_at)) AS last_movement_at FROM placed GROUP BY warehouse_code, sku, warehouse_name, product_name, unit),
+cm AS (SELECT id AS mid, location_id, product_id, qty, __source_ts_ms AS t FROM movements WHERE __source_ts_ms IS NOT NULL),
+bv AS (SELECT x.mid, x.* EXCLUDE (mid, rn) FROM (SELECT s.mid, d.*, row_number() OVER (PARTITION BY s.mid ORDER BY d._offset DESC) AS rn FROM cm s JOIN bin_changes d ON d.id = s.location_id AND d.__source_ts_ms <= s.t) x WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+cmb AS (SELECT cm.*, bv.warehouse_id FROM cm JOIN bv USING (mid)),
+sv AS (SELECT x.mid, x.* EXCLUDE (mid, rn) FROM (SELECT s.mid, d.*, row_number() OVER (PARTITION BY s.mid ORDER BY d._offset DESC) AS rn FROM cmb s JOIN warehouse_changes d ON d.id = s.warehouse_id AND d.__source_ts_ms <= s.t) x WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+pv AS (SELECT x.mid, x.* EXCLUDE (mid, rn) FROM (SELECT s.mid, d.*, row_number() OVER (PARTITION BY s.mid ORDER BY d._offset DESC) AS rn FROM cm s JOIN product_changes d ON d.id = s.product_id AND d.__source_ts_ms <= s.t) x WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+at_time AS (SELECT sv.code AS warehouse_code, pv.sku, sv.name AS warehouse_name, pv.name AS product_name, pv.unit, CAST(sum(cm.qty) AS BIGINT) AS v FROM cm JOIN sv USING (mid) JOIN pv USING (mid) GROUP BY ALL),
+cur AS (SELECT warehouse_code, sku, warehouse_name, product_name, unit, on_hand AS v FROM on_hand)
+SELECT coalesce(a.warehouse_code, c.warehouse_code) AS warehouse_code, coalesce(a.sku, c.sku) AS sku, coalesce(a.warehouse_name, c.warehouse_name) AS warehouse_name, coalesce(a.product_name, c.product_name) AS product_name, coalesce(a.unit, c.unit) AS unit, a.v AS at_time_on_hand, c.v AS current_on_hand, c.v - a.v AS difference FROM at_time a FULL OUTER JOIN cur c USING (warehouse_code, sku, warehouse_name, product_name, unit) WHERE a.v IS DISTINCT FROM c.v;

@@ -1,0 +1,9 @@
+-- stock as of
+WITH
+sites AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM (SELECT * FROM warehouse_changes WHERE __source_ts_ms <= 1775001600000)) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+bins AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM (SELECT * FROM bin_changes WHERE __source_ts_ms <= 1775001600000)) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+products AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM (SELECT * FROM product_changes WHERE __source_ts_ms <= 1775001600000)) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+movements AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM (SELECT * FROM movement_changes WHERE __source_ts_ms <= 1775001600000)) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+placed AS (SELECT m.*, l.warehouse_id, w.code AS warehouse_code, w.name AS warehouse_name, p.sku, p.name AS product_name, p.unit, p.min_stock FROM movements m JOIN bins l ON m.location_id = l.id JOIN sites w ON l.warehouse_id = w.id JOIN products p ON m.product_id = p.id),
+on_hand AS (SELECT warehouse_code, sku, warehouse_name, product_name, unit, CAST(max(coalesce(min_stock, 0)) AS INTEGER) AS min_stock, CAST(sum(qty) AS BIGINT) AS on_hand, date_trunc('millisecond', max(created_at)) AS last_movement_at FROM placed GROUP BY warehouse_code, sku, warehouse_name, product_name, unit)
+SELECT * FROM on_hand;

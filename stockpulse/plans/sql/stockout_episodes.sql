@@ -1,0 +1,11 @@
+-- stockout episodes
+WITH
+sites AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM warehouse_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+bins AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM bin_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+products AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM product_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+movements AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM movement_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+placed AS (SELECT m.*, l.warehouse_id, w.code AS warehouse_code, w.name AS warehouse_name, p.sku, p.name AS product_name, p.unit, p.min_stock FROM movements m JOIN bins l ON m.location_id = l.id JOIN sites w ON l.warehouse_id = w.id JOIN products p ON m.product_id = p.id),
+bal AS (SELECT warehouse_code, sku, id, created_at, CAST(coalesce(qty, 0) AS BIGINT) AS qty, CAST(sum(coalesce(qty, 0)) OVER (PARTITION BY warehouse_code, sku ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS balance, row_number() OVER (PARTITION BY warehouse_code, sku ORDER BY created_at, id) AS seen FROM placed WHERE created_at IS NOT NULL),
+fl AS (SELECT *, balance <= 0 AND (seen = 1 OR balance - qty > 0) AS st, balance > 0 AND balance - qty <= 0 AND seen > 1 AS en FROM bal),
+num AS (SELECT *, sum(CASE WHEN st THEN 1 ELSE 0 END) OVER (PARTITION BY warehouse_code, sku ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS ep FROM fl)
+SELECT warehouse_code, sku, max(created_at) FILTER (WHERE st) AS started_at, max(id) FILTER (WHERE st) AS start_movement_id, max(created_at) FILTER (WHERE en) AS ended_at, max(id) FILTER (WHERE en) AS end_movement_id, CAST(min(balance) FILTER (WHERE balance <= 0) AS BIGINT) AS lowest_balance FROM num WHERE ep > 0 AND (balance <= 0 OR en) GROUP BY warehouse_code, sku, ep;
