@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stockpulse.plans import inventory as I
+from stockpulse.plans import wire as W
 
 JOBS = {
     "on_hand": I.on_hand,
@@ -44,4 +45,17 @@ JOBS = {
     "capture_lag_percentiles": I.capture_lag_percentiles,
     "daily_closing_stock": I.daily_closing_stock,
     "stockout_episodes": I.stockout_episodes,
+    "inspect_wire_records": W.inspect_wire_records,
+    "wire_reject_counts": W.wire_reject_counts,
+    "route_wire_records": W.route_wire_records,
+    "schema_coverage": W.schema_coverage,
+    "decode_movement_records": W.decode_movement_records,
+    "decode_product_records": W.decode_product_records,
+    "decode_bin_records": W.decode_bin_records,
+    "decode_site_records": W.decode_site_records,
+    "on_hand_from_wire": W.on_hand_from_wire,
+    "encode_product_records": W.encode_product_records,
+    "roundtrip_audit": W.roundtrip_audit,
+    "encode_alert_records": W.encode_alert_records,
+    "encode_on_hand_records": W.encode_on_hand_records,
 }
