@@ -58,4 +58,6 @@ JOBS = {
     "roundtrip_audit": W.roundtrip_audit,
     "encode_alert_records": W.encode_alert_records,
     "encode_on_hand_records": W.encode_on_hand_records,
+    "alert_changelog_daily": I.alert_changelog_daily,
+    "alert_history_daily": I.alert_history_daily,
 }

@@ -10,6 +10,7 @@ from stockpulse.operators import audits as A
 from stockpulse.operators import changes as C
 from stockpulse.operators import requests as R
 from stockpulse.operators import stock as S
+from stockpulse.operators import timeline as TL
 from stockpulse.sources.tables import ChangeLogs, read_table
 
 
@@ -220,3 +221,13 @@ def daily_closing_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 def stockout_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods in which the running stock of a SKU at a site stood at or below zero."""
     return A.stockout_episodes(_logs(spark, base_dir))
+
+
+def alert_changelog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert upserts and withdrawals per UTC day of captured changes."""
+    return TL.alert_changelog(_logs(spark, base_dir))
+
+
+def alert_history_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts in force at the end of each captured day, by grade."""
+    return TL.alert_history_daily(_logs(spark, base_dir))
