@@ -18,9 +18,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one change topic stored as Parquet files, schema declared."""
+def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """Streaming read of one change topic: Parquet files in a folder, schema declared.
+
+    ``file_glob`` keeps only matching file names, for topics kept side by side in one folder.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
