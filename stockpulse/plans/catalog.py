@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from stockpulse.plans import inventory as I
+from stockpulse.plans import streams as ST
+from stockpulse.plans import tables as TB
 from stockpulse.plans import wire as W
 
 JOBS = {
@@ -20,7 +22,7 @@ JOBS = {
     "current_ledger": I.current_ledger,
     "change_counts": I.change_counts,
     "label_change_ops": I.label_change_ops,
-    "compact_change_store": I.compact_change_store,
+    "compact_change_store": TB.compact_change_store,
     "product_history": I.product_history,
     "bin_site_moves": I.bin_site_moves,
     "min_stock_changes": I.min_stock_changes,
@@ -60,4 +62,13 @@ JOBS = {
     "encode_on_hand_records": W.encode_on_hand_records,
     "alert_changelog_daily": I.alert_changelog_daily,
     "alert_history_daily": I.alert_history_daily,
+    "rebuild_inventory_tables": TB.rebuild_inventory_tables,
+    "alert_requests": TB.alert_requests,
+    "snapshot_current_tables": TB.snapshot_current_tables,
+    "ingest_change_topics": TB.ingest_change_topics,
+    "stream_on_hand": ST.stream_on_hand,
+    "stream_low_stock_alerts": ST.stream_low_stock_alerts,
+    "stream_latest_movements": ST.stream_latest_movements,
+    "stream_outbound_velocity": ST.stream_outbound_velocity,
+    "stream_adjustment_watch": ST.stream_adjustment_watch,
 }
