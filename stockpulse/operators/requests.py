@@ -59,6 +59,11 @@ def resolve_movements(lines: DataFrame, logs: ChangeLogs) -> DataFrame:
                     F.col("requested_by").alias("user_id"), F.col("requested_at").alias("created_at")))
 
 
+def append_to_ledger(resolved: DataFrame, ledger_path: str) -> None:
+    """Append resolved lines as new ledger rows; existing rows are never rewritten."""
+    resolved.write.mode("append").parquet(ledger_path)
+
+
 def unresolved_requests(lines: DataFrame, logs: ChangeLogs) -> DataFrame:
     """Lines that cannot be placed, with the first failing reason."""
     return (_classify(lines, logs).filter(F.col("reason").isNotNull())

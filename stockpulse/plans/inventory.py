@@ -11,6 +11,7 @@ from stockpulse.operators import changes as C
 from stockpulse.operators import requests as R
 from stockpulse.operators import stock as S
 from stockpulse.operators import timeline as TL
+from stockpulse.session import new_work_dir
 from stockpulse.sources.tables import ChangeLogs, read_table
 
 
@@ -89,11 +90,6 @@ def label_change_ops(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.label_change_ops(_logs(spark, base_dir).by_table())
 
 
-def compact_change_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest change per table and key with delete markers kept."""
-    return C.compact_change_store(_logs(spark, base_dir).by_table())
-
-
 def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every product version with its validity interval."""
     return C.product_history(_logs(spark, base_dir).products)
@@ -164,8 +160,11 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_movements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Proposed movement lines resolved to ledger rows (not yet appended)."""
-    return R.resolve_movements(_requests(spark, base_dir), _logs(spark, base_dir))
+    """Proposed movement lines resolved to ledger rows and appended to a booked-movements table."""
+    resolved = R.resolve_movements(_requests(spark, base_dir), _logs(spark, base_dir))
+    path = new_work_dir(spark, "booked-movements")
+    R.append_to_ledger(resolved, path)
+    return spark.read.parquet(path).select(*R.RESOLVED_COLUMNS)
 
 
 def unresolved_requests(spark: SparkSession, base_dir: str) -> DataFrame:

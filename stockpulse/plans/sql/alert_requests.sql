@@ -1,0 +1,18 @@
+-- alert requests
+WITH fd AS (SELECT CAST(make_timestamptz(min(m) * 1000) AS DATE) AS first_day FROM (SELECT min(__source_ts_ms) AS m FROM warehouse_changes UNION ALL SELECT min(__source_ts_ms) FROM bin_changes UNION ALL SELECT min(__source_ts_ms) FROM product_changes UNION ALL SELECT min(__source_ts_ms) FROM movement_changes)),
+ws AS (SELECT t.*, coalesce(CAST(make_timestamptz(t.__source_ts_ms * 1000) AS DATE), fd.first_day) AS cday FROM warehouse_changes t, fd),
+bs AS (SELECT t.*, coalesce(CAST(make_timestamptz(t.__source_ts_ms * 1000) AS DATE), fd.first_day) AS cday FROM bin_changes t, fd),
+ps AS (SELECT t.*, coalesce(CAST(make_timestamptz(t.__source_ts_ms * 1000) AS DATE), fd.first_day) AS cday FROM product_changes t, fd),
+ms AS (SELECT t.*, coalesce(CAST(make_timestamptz(t.__source_ts_ms * 1000) AS DATE), fd.first_day) AS cday FROM movement_changes t, fd),
+days AS (SELECT DISTINCT cday AS bd FROM (SELECT cday FROM ws UNION ALL SELECT cday FROM bs UNION ALL SELECT cday FROM ps UNION ALL SELECT cday FROM ms)),
+sites AS (SELECT * EXCLUDE (rn) FROM (SELECT d.bd, s.*, row_number() OVER (PARTITION BY d.bd, s.id ORDER BY s._offset DESC) AS rn FROM days d JOIN ws s ON s.cday <= d.bd) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+bins AS (SELECT * EXCLUDE (rn) FROM (SELECT d.bd, s.*, row_number() OVER (PARTITION BY d.bd, s.id ORDER BY s._offset DESC) AS rn FROM days d JOIN bs s ON s.cday <= d.bd) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+products AS (SELECT * EXCLUDE (rn) FROM (SELECT d.bd, s.*, row_number() OVER (PARTITION BY d.bd, s.id ORDER BY s._offset DESC) AS rn FROM days d JOIN ps s ON s.cday <= d.bd) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+movements AS (SELECT * EXCLUDE (rn) FROM (SELECT d.bd, s.*, row_number() OVER (PARTITION BY d.bd, s.id ORDER BY s._offset DESC) AS rn FROM days d JOIN ms s ON s.cday <= d.bd) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+oh AS (SELECT m.bd, w.code AS warehouse_code, p.sku, w.name AS warehouse_name, p.name AS product_name, p.unit, CAST(max(coalesce(p.min_stock, 0)) AS INTEGER) AS min_stock, CAST(sum(m.qty) AS BIGINT) AS on_hand, date_trunc('millisecond', max(m.created_at)) AS last_movement_at FROM movements m JOIN bins l ON m.location_id = l.id AND l.bd = m.bd JOIN sites w ON l.warehouse_id = w.id AND w.bd = m.bd JOIN products p ON m.product_id = p.id AND p.bd = m.bd GROUP BY ALL),
+al AS (SELECT bd, warehouse_code, sku, warehouse_name, product_name, unit, on_hand, min_stock, CAST(min_stock - on_hand AS BIGINT) AS shortfall, CASE WHEN on_hand <= 0 THEN 'STOCKOUT' WHEN 2 * on_hand <= min_stock THEN 'CRITICAL' ELSE 'WARNING' END AS severity, last_movement_at AS detected_at FROM oh WHERE min_stock > 0 AND on_hand <= min_stock),
+ordered AS (SELECT bd, row_number() OVER (ORDER BY bd) AS i FROM days),
+cur AS (SELECT a.*, o.i FROM al a JOIN ordered o USING (bd)),
+prv AS (SELECT a.* EXCLUDE (bd), o.i + 1 AS i FROM al a JOIN ordered o USING (bd)),
+changes AS (SELECT (SELECT bd FROM ordered WHERE ordered.i = coalesce(c.i, p.i)) AS batch_date, CASE WHEN c.sku IS NULL THEN 'delete' ELSE 'upsert' END AS change, coalesce(c.warehouse_code, p.warehouse_code) AS warehouse_code, coalesce(c.sku, p.sku) AS sku, coalesce(c.warehouse_name, p.warehouse_name) AS warehouse_name, coalesce(c.product_name, p.product_name) AS product_name, coalesce(c.unit, p.unit) AS unit, c.on_hand, c.min_stock, c.shortfall, c.severity, c.detected_at FROM cur c FULL OUTER JOIN prv p ON c.i = p.i AND c.warehouse_code = p.warehouse_code AND c.sku = p.sku AND c.warehouse_name = p.warehouse_name AND c.product_name = p.product_name AND c.unit = p.unit WHERE coalesce(c.i, p.i) <= (SELECT max(i) FROM ordered) AND (c.sku IS NULL OR p.sku IS NULL OR c.on_hand IS DISTINCT FROM p.on_hand OR c.min_stock IS DISTINCT FROM p.min_stock OR c.severity IS DISTINCT FROM p.severity OR c.detected_at IS DISTINCT FROM p.detected_at))
+SELECT batch_date, warehouse_code, sku, warehouse_name, product_name, unit, 'POST' AS method, '/alerts/low-stock' AS path, 'application/json' AS content_type, CAST(json_object('warehouse_code', warehouse_code, 'sku', sku, 'warehouse_name', warehouse_name, 'product_name', product_name, 'unit', unit, 'on_hand', on_hand, 'min_stock', min_stock, 'shortfall', shortfall, 'severity', severity, 'detected_at', epoch_ms(detected_at)) AS VARCHAR) AS body FROM changes WHERE change = 'upsert';

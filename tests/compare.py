@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 import math
 
 import duckdb
@@ -55,9 +56,18 @@ def spark_frame(df) -> pd.DataFrame:
     return df.toPandas()
 
 
-def assert_same(spark_df, sql: str, base_dir: str) -> int:
+def _parsed_json(frame: pd.DataFrame, column: str) -> pd.DataFrame:
+    frame = frame.copy()
+    frame[column] = [None if v is None else json.dumps(json.loads(v), sort_keys=True) for v in frame[column]]
+    return frame
+
+
+def assert_same(spark_df, sql: str, base_dir: str, json_columns: tuple = ("body",)) -> int:
     left = spark_frame(spark_df)
     right = duckdb_frame(sql, base_dir)
+    for c in json_columns:
+        if c in left.columns and c in right.columns:
+            left, right = _parsed_json(left, c), _parsed_json(right, c)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     cols = list(left.columns)
     lrows, rrows = _rows(left, cols), _rows(right, cols)
