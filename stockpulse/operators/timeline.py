@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockpulse.functions import stock as S
 from stockpulse.operators.audits import versions_in_force
-from stockpulse.operators.stock import ALERT_COLUMNS, ON_HAND_KEY
+from stockpulse.operators.stock import ON_HAND_KEY
+from stockpulse.session import materialize
 from stockpulse.sources.tables import ChangeLogs
 
 def _far() -> Column:
@@ -80,37 +81,41 @@ def key_states(pieces: DataFrame) -> DataFrame:
 
     Returns key, day, on_hand, movement count, min_stock and last_movement_at;
     a count of 0 means the key has no on-hand row from that day on.
+
+    Sums come from +/- deltas at piece ends, accumulated along the key's event
+    days. Maxima of open-ended pieces (most of them) are running maxima along
+    the same window. Maxima of pieces that end are looked up for the key's
+    event days inside each piece's range with a range-filtered equi-join; there
+    are few such pieces and few event days per key.
     """
-    starts = pieces.select(*ON_HAND_KEY, F.col("valid_from").alias("day"), "qty", "n")
-    ends = (pieces.filter(F.col("valid_to").isNotNull())
-            .select(*ON_HAND_KEY, F.col("valid_to").alias("day"), (-F.col("qty")).alias("qty"), (-F.col("n")).alias("n")))
-    deltas = starts.unionByName(ends).groupBy(*ON_HAND_KEY, "day").agg(F.sum("qty").alias("dq"), F.sum("n").alias("dn"))
+    ends_at = F.col("valid_to")
+    starts = pieces.select(*ON_HAND_KEY, F.col("valid_from").alias("day"), "qty", "n",
+                           F.when(ends_at.isNull(), F.col("last_at")).alias("open_last"),
+                           F.when(ends_at.isNull(), F.col("min_stock")).alias("open_min"))
+    ends = (pieces.filter(ends_at.isNotNull())
+            .select(*ON_HAND_KEY, ends_at.alias("day"), (-F.col("qty")).alias("qty"), (-F.col("n")).alias("n"),
+                    F.lit(None).cast("timestamp").alias("open_last"), F.lit(None).cast("int").alias("open_min")))
+    deltas = (starts.unionByName(ends).groupBy(*ON_HAND_KEY, "day")
+              .agg(F.sum("qty").alias("dq"), F.sum("n").alias("dn"), F.max("open_last").alias("open_last"),
+                   F.max("open_min").alias("open_min")))
     per_key = Window.partitionBy(*ON_HAND_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    sums = deltas.select(*ON_HAND_KEY, "day", F.sum("dq").over(per_key).alias("on_hand"),
-                         F.sum("dn").over(per_key).alias("movement_count"))
-
-    # Maxima: within pieces sharing an end day, a running maximum over start days,
-    # read at every event day of the key before that end.
-    ends_of_key = pieces.select(*ON_HAND_KEY, F.coalesce("valid_to", _far()).alias("group_end")).distinct()
-    probes = (sums.select(*ON_HAND_KEY, "day").join(ends_of_key, ON_HAND_KEY, "inner")
-              .filter(F.col("day") < F.col("group_end"))
-              .select(*ON_HAND_KEY, "group_end", "day", F.lit(1).alias("probe"),
-                      F.lit(None).cast("timestamp").alias("last_at"), F.lit(None).cast("int").alias("min_stock")))
-    sources = pieces.select(*ON_HAND_KEY, F.coalesce("valid_to", _far()).alias("group_end"),
-                            F.col("valid_from").alias("day"), F.lit(0).alias("probe"), "last_at",
-                            F.col("min_stock").cast("int").alias("min_stock"))
-    w = (Window.partitionBy(*ON_HAND_KEY, "group_end").orderBy("day", "probe")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    running = (probes.unionByName(sources)
-               .select(*ON_HAND_KEY, "day", "probe", F.max("last_at").over(w).alias("last_at"),
-                       F.max("min_stock").over(w).alias("min_stock"))
-               .filter(F.col("probe") == 1)
-               .groupBy(*ON_HAND_KEY, "day")
-               .agg(F.max("last_at").alias("last_at"), F.max("min_stock").alias("min_stock")))
-    return (sums.join(running, [*ON_HAND_KEY, "day"], "left")
+    running = deltas.select(*ON_HAND_KEY, "day", F.sum("dq").over(per_key).alias("on_hand"),
+                            F.sum("dn").over(per_key).alias("movement_count"),
+                            F.max("open_last").over(per_key).alias("open_last"),
+                            F.max("open_min").over(per_key).alias("open_min"))
+
+    closed = pieces.filter(ends_at.isNotNull()).select(
+        *[F.col(k).alias(f"c_{k}") for k in ON_HAND_KEY], "valid_from", "valid_to", "last_at", "min_stock")
+    days = running.select(*ON_HAND_KEY, "day")
+    cover = [days[k] == closed[f"c_{k}"] for k in ON_HAND_KEY]
+    in_range = (days["day"] >= closed["valid_from"]) & (days["day"] < closed["valid_to"])
+    closed_max = (days.join(closed, [*cover, in_range], "inner")
+                  .groupBy(*ON_HAND_KEY, "day")
+                  .agg(F.max("last_at").alias("closed_last"), F.max("min_stock").alias("closed_min")))
+    return (running.join(closed_max, [*ON_HAND_KEY, "day"], "left")
             .select(*ON_HAND_KEY, "day", F.col("on_hand").cast("long").alias("on_hand"), "movement_count",
-                    F.coalesce(F.col("min_stock"), F.lit(0)).cast("int").alias("min_stock"),
-                    S.trunc_millis(F.col("last_at")).alias("last_movement_at")))
+                    F.coalesce(F.greatest("open_min", "closed_min"), F.lit(0)).cast("int").alias("min_stock"),
+                    S.trunc_millis(F.greatest("open_last", "closed_last")).alias("last_movement_at")))
 
 
 def alert_states(states: DataFrame) -> DataFrame:
@@ -122,10 +127,16 @@ def alert_states(states: DataFrame) -> DataFrame:
         F.col("last_movement_at").alias("detected_at"))
 
 
+def daily_alert_states(logs: ChangeLogs) -> DataFrame:
+    """Alert state of every key on each of its event days, materialized once."""
+    first_day = first_capture_day(logs).first()["first_day"]
+    pieces = materialize(key_pieces(logs, first_day), "alert-pieces")
+    return materialize(alert_states(key_states(pieces)), "alert-states")
+
+
 def alert_changelog(logs: ChangeLogs) -> DataFrame:
     """Alert upserts and deletes per day of captured changes."""
-    first_day = first_capture_day(logs).first()["first_day"]
-    states = alert_states(key_states(key_pieces(logs, first_day)))
+    states = daily_alert_states(logs)
     w = Window.partitionBy(*ON_HAND_KEY).orderBy("day")
     values = ["on_hand", "min_stock", "shortfall", "severity", "detected_at"]
     prev = states
@@ -147,7 +158,7 @@ def alert_changelog(logs: ChangeLogs) -> DataFrame:
 def alert_history_daily(logs: ChangeLogs) -> DataFrame:
     """Alerts in force at the end of each captured day, per grade."""
     first_day = first_capture_day(logs).first()["first_day"]
-    states = alert_states(key_states(key_pieces(logs, first_day)))
+    states = daily_alert_states(logs)
     w = Window.partitionBy(*ON_HAND_KEY).orderBy("day")
     graded = states.withColumn("grade", F.when(F.col("alerting"), F.col("severity")))
     spans = graded.withColumn("until", F.lead("day").over(w)).filter(F.col("grade").isNotNull())

@@ -65,3 +65,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str):
+    """Write an intermediate result once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage, so later steps that use the result several times (or a
+    retried task after a lost executor) read the written files instead of
+    recomputing the whole plan.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
