@@ -235,3 +235,58 @@ def unplaced_movements(logs: ChangeLogs) -> DataFrame:
               .when(F.col("_has_site").isNull(), F.lit("no_site")))
     return (joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("id", "product_id", "location_id", "type", "qty", "created_at", "reason"))
+
+
+def dead_stock(logs: ChangeLogs, as_of: str = "2026-07-01 00:00:00", days: int = 30) -> DataFrame:
+    """Site and SKU pairs holding stock that shipped nothing in the ``days`` before ``as_of``."""
+    moves = current_movements(logs, ["product_id", "location_id", "type", "qty", "created_at"])
+    end = F.to_timestamp(F.lit(as_of))
+    outs = F.col("type") == "out"
+    recent = outs & (F.col("created_at") >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col("created_at") < end)
+    partial = (moves.groupBy("location_id", "product_id")
+               .agg(F.sum(S.signed_qty()).alias("qty"),
+                    F.max(F.when(outs & (F.col("created_at") < end), F.col("created_at"))).alias("last_out"),
+                    F.count(F.when(recent, F.lit(1))).alias("recent_outs")))
+    placed = place(partial, logs, product_columns=("sku",), site_columns=("warehouse_code",))
+    per_sku = (placed.groupBy("warehouse_code", "sku")
+               .agg(F.sum("qty").cast("long").alias("on_hand"), F.max("last_out").alias("last_outbound_at"),
+                    F.sum("recent_outs").alias("recent_outs")))
+    since = F.floor((F.unix_micros(end) - F.unix_micros("last_outbound_at")) / F.lit(86_400_000_000)).cast("int")
+    return (per_sku.filter((F.col("on_hand") > 0) & (F.col("recent_outs") == 0))
+            .select("warehouse_code", "sku", "on_hand", "last_outbound_at", since.alias("days_since_outbound")))
+
+
+def transfer_candidates(on_hand_rows: DataFrame) -> DataFrame:
+    """For each alerting site and SKU, the site with the largest surplus of that SKU to move stock from.
+
+    Surplus is stock above the reorder point at sites not in alert. Only the
+    best donor per SKU is kept (largest surplus, then site code), so the
+    result has at most one row per alert and never pairs every site with every
+    other site.
+    """
+    per_site = (on_hand_rows.groupBy("warehouse_code", "sku")
+                .agg(F.sum("on_hand").alias("on_hand"), F.max("min_stock").alias("min_stock")))
+    alerts = per_site.filter(S.is_low()).select(
+        F.col("warehouse_code").alias("to_warehouse_code"), "sku", S.shortfall().alias("shortfall"))
+    surplus = (per_site.filter(F.col("on_hand") > F.col("min_stock"))
+               .select("sku", "warehouse_code", (F.col("on_hand") - F.col("min_stock")).alias("surplus")))
+    best = (surplus.groupBy("sku")
+            .agg(F.max(F.struct(F.col("surplus"), F.col("warehouse_code"))).alias("b"))
+            .select("sku", F.col("b.warehouse_code").alias("from_warehouse_code"), F.col("b.surplus").alias("surplus")))
+    return (alerts.join(best, "sku", "inner")
+            .select("sku", "to_warehouse_code", "shortfall", "from_warehouse_code", "surplus",
+                    F.least(F.col("shortfall"), F.col("surplus")).alias("transfer_qty")))
+
+
+def operator_activity(logs: ChangeLogs) -> DataFrame:
+    """Movements, units received and shipped, and corrections per operator and UTC day."""
+    moves = current_movements(logs, ["type", "qty", "user_id", "created_at"])
+    q = S.signed_qty()
+    return (moves.filter(F.col("created_at").isNotNull())
+            .groupBy("user_id", F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("movements"),
+                 F.coalesce(F.sum(F.when(F.col("type") == "in", q)), F.lit(0)).cast("long").alias("received_units"),
+                 F.coalesce(F.sum(F.when(F.col("type") == "out", -q)), F.lit(0)).cast("long").alias("shipped_units"),
+                 F.count(F.when(F.col("type") == "adjust", F.lit(1))).alias("adjustments"),
+                 F.coalesce(F.sum(F.when(F.col("type") == "adjust", F.abs(q))), F.lit(0)).cast("long")
+                 .alias("adjusted_units")))

@@ -71,4 +71,7 @@ JOBS = {
     "stream_latest_movements": ST.stream_latest_movements,
     "stream_outbound_velocity": ST.stream_outbound_velocity,
     "stream_adjustment_watch": ST.stream_adjustment_watch,
+    "dead_stock": I.dead_stock,
+    "transfer_candidates": I.transfer_candidates,
+    "operator_activity": I.operator_activity,
 }

@@ -230,3 +230,18 @@ def alert_changelog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def alert_history_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts in force at the end of each captured day, by grade."""
     return TL.alert_history_daily(_logs(spark, base_dir))
+
+
+def dead_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site and SKU pairs holding stock with no shipment in the last 30 days of the ledger period."""
+    return S.dead_stock(_logs(spark, base_dir))
+
+
+def transfer_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per alerting site and SKU, the site with most surplus to transfer from."""
+    return S.transfer_candidates(S.on_hand(_logs(spark, base_dir)))
+
+
+def operator_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movements, units and corrections per operator and day."""
+    return S.operator_activity(_logs(spark, base_dir))

@@ -1,0 +1,11 @@
+-- transfer candidates
+WITH
+sites AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM warehouse_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+bins AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM bin_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+products AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM product_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+movements AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _offset DESC) AS rn FROM movement_changes) WHERE rn = 1 AND NOT (coalesce(__op = 'd', false) OR coalesce(__deleted = 'true', false))),
+placed AS (SELECT m.*, l.warehouse_id, w.code AS warehouse_code, w.name AS warehouse_name, p.sku, p.name AS product_name, p.unit, p.min_stock FROM movements m JOIN bins l ON m.location_id = l.id JOIN sites w ON l.warehouse_id = w.id JOIN products p ON m.product_id = p.id),
+on_hand AS (SELECT warehouse_code, sku, warehouse_name, product_name, unit, CAST(max(coalesce(min_stock, 0)) AS INTEGER) AS min_stock, CAST(sum(qty) AS BIGINT) AS on_hand, date_trunc('millisecond', max(created_at)) AS last_movement_at FROM placed GROUP BY warehouse_code, sku, warehouse_name, product_name, unit),
+ps AS (SELECT warehouse_code, sku, sum(on_hand) AS on_hand, max(min_stock) AS min_stock FROM on_hand GROUP BY ALL),
+best AS (SELECT sku, warehouse_code AS from_warehouse_code, on_hand - min_stock AS surplus FROM ps WHERE on_hand > min_stock QUALIFY row_number() OVER (PARTITION BY sku ORDER BY on_hand - min_stock DESC, warehouse_code COLLATE C DESC) = 1)
+SELECT a.sku, a.warehouse_code AS to_warehouse_code, CAST(a.min_stock - a.on_hand AS BIGINT) AS shortfall, b.from_warehouse_code, CAST(b.surplus AS BIGINT) AS surplus, CAST(least(a.min_stock - a.on_hand, b.surplus) AS BIGINT) AS transfer_qty FROM ps a JOIN best b USING (sku) WHERE a.min_stock > 0 AND a.on_hand <= a.min_stock;
