@@ -31,7 +31,7 @@ from stockpulse.functions.changes import is_delete
 from stockpulse.functions import stock as Q
 from stockpulse.operators import stock as S
 from stockpulse.operators.changes import latest_per_key
-from stockpulse.sinks.versioned import Versions
+from stockpulse.sinks.versioned import Versions, child_numbers
 from stockpulse.sources.schemas import ROW_COLUMNS
 from stockpulse.sources.tables import ChangeLogs
 from stockpulse.streaming.topics import META_COLUMNS, ChangeStore
@@ -70,12 +70,16 @@ class InventoryStateJob:
         self.versions = Versions(self.spark, self.root)
 
     # -- dimensions ---------------------------------------------------------
-    def _dims(self, stored: DataFrame, batch_id: int, prev: int | None) -> dict[str, DataFrame]:
+    def _dims(self, stored: DataFrame, batch_id: int, prev: int | None, counts: dict[str, int]) -> dict[str, DataFrame]:
+        """Current dimension tables with delete markers; only tables the batch touched get a new version."""
         out = {}
         for table in DIM_TABLES:
             cols = ["id", *[c for c, _ in ROW_COLUMNS[table] if c != "id"], *META_COLUMNS]
+            old = self.versions.read_as_of(table, prev)
+            if not counts.get(table) and old is not None:
+                out[table] = old
+                continue
             fresh = stored.filter(F.col("source_table") == table).select(*cols)
-            old = self.versions.read(table, prev)
             merged = fresh if old is None else old.select(*cols).unionByName(fresh)
             out[table] = self.versions.write(table, batch_id, latest_per_key(merged, ["id"], "_offset"))
         return out
@@ -115,7 +119,7 @@ class InventoryStateJob:
                   .filter(F.col("location_id").isNotNull() & F.col("product_id").isNotNull())
                   .groupBy(*PAIR).agg(F.sum("dq").alias("dq"), F.sum("dc").alias("dc"), F.sum("dn").alias("dn"),
                                       F.max("added_at").alias("added_at"), F.max("removed_at").alias("removed_at")))
-        base = self.versions.read("balance", prev)
+        base = self.versions.read_as_of("balance", prev)
         if base is None:
             base = deltas.select(*PAIR, F.lit(0).cast("long").alias("qty"), F.lit(0).cast("long").alias("movement_count"),
                                  F.lit(0).cast("long").alias("qty_count"),
@@ -150,8 +154,17 @@ class InventoryStateJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.versions.last_before(batch_id)
         stored = self.store.append(batch, batch_id)
-        dims = self._dims(stored, batch_id, prev)
-        balance = self._balances(stored, batch_id, prev)
+        # Rows per topic in this batch: at most four rows reach the driver.
+        counts = {r["source_table"]: r["n"] for r in
+                  stored.groupBy("source_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not counts and prev is not None:
+            self.versions.commit(batch_id)
+            return
+        dims = self._dims(stored, batch_id, prev, counts)
+        if counts.get("movement_changes") or prev is None:
+            balance = self._balances(stored, batch_id, prev)
+        else:
+            balance = self.versions.read_as_of("balance", prev)
         logs = ChangeLogs(sites=dims["warehouse_changes"], bins=dims["bin_changes"],
                           products=dims["product_changes"], movements=None)
         # A pair whose movements all lack a quantity has an unknown (null) balance, as a plain sum gives.
@@ -163,11 +176,11 @@ class InventoryStateJob:
         on_hand_values = [c for c in S.ON_HAND_COLUMNS if c not in S.ON_HAND_KEY]
         alert_values = [c for c in S.ALERT_COLUMNS if c not in S.ON_HAND_KEY]
         self.versions.write("on_hand_changes", batch_id,
-                            diff_keyed(self.versions.read("on_hand", prev), on_hand, S.ON_HAND_KEY, on_hand_values)
-                            .withColumn("batch_id", F.lit(batch_id).cast("long")))
+                            diff_keyed(self.versions.read_as_of("on_hand", prev), on_hand, S.ON_HAND_KEY,
+                                       on_hand_values).withColumn("batch_id", F.lit(batch_id).cast("long")))
         self.versions.write("low_stock_changes", batch_id,
-                            diff_keyed(self.versions.read("low_stock", prev), alerts, S.ON_HAND_KEY, alert_values)
-                            .withColumn("batch_id", F.lit(batch_id).cast("long")))
+                            diff_keyed(self.versions.read_as_of("low_stock", prev), alerts, S.ON_HAND_KEY,
+                                       alert_values).withColumn("batch_id", F.lit(batch_id).cast("long")))
         self.versions.commit(batch_id)
 
     # -- reading results ----------------------------------------------------
@@ -179,8 +192,9 @@ class InventoryStateJob:
 
     def changelog(self, table: str) -> DataFrame:
         """Every committed batch's changes of ``on_hand`` or ``low_stock``."""
-        done = self.versions.committed()
-        paths = [self.versions.path(f"{table}_changes", b) for b in done]
+        done = set(self.versions.committed())
+        written = child_numbers(self.spark, f"{self.root}/{table}_changes", "v=")
+        paths = [self.versions.path(f"{table}_changes", b) for b in written if b in done]
         return self.spark.read.parquet(*paths)
 
 

@@ -57,6 +57,7 @@ def test_int_outside_32_bits_is_refused():
 
 
 def test_inspect_classifies_bad_inputs(spark):
+    # Made-up records for the test, most of them deliberately broken.
     rows = [("t", 0, 1, None, "a!b?"), ("t", 0, 2, None, "AAAB"), ("t", 0, 3, None, "AQAAAAE="),
             ("t", 0, 4, None, None), ("t", 0, 5, None, " AAAAAAE= "), ("t", 0, 6, None, "AAAAAAE"),
             ("t", 0, 7, bytes.fromhex("0000000007AB"), None), ("t", 0, 7, bytes.fromhex("0000000007AB"), None),
