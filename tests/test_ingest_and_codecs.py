@@ -102,3 +102,14 @@ def test_alert_and_on_hand_encodings_round_trip_or_are_quarantined(spark, odd_di
     on_hand = inv.on_hand(spark, odd_dir).toPandas()
     enc = wire_jobs.encode_on_hand_records(spark, odd_dir).toPandas()
     assert len(enc) == int(on_hand["on_hand"].between(-2**31, 2**31 - 1).sum())
+
+
+def test_topic_records_decode_to_change_rows(spark, odd_dir):
+    from stockpulse.sources.capture import decode_topic_changes
+    records = read_table(spark, odd_dir, "wire_records")
+    registry = read_table(spark, odd_dir, "schema_registry")
+    rows = decode_topic_changes(records, registry, "products", [310023, 310031], "product_changes")
+    assert rows.columns == [f.name for f in read_table(spark, odd_dir, "product_changes").schema.fields]
+    decoded = wire_jobs.decode_product_records(spark, odd_dir)
+    assert rows.count() == decoded.count()
+    assert rows.select("_offset").distinct().count() == rows.count()
