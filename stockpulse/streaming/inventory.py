@@ -10,27 +10,33 @@ One streaming query reads the four change topics; ``foreachBatch`` does:
    (bin, product) balance: quantity and count add up; the latest movement
    time is raised by additions and recomputed from the store only for pairs
    where a removed version held the maximum;
-4. join the balances to the current dimensions and roll up to site and SKU,
-   so renamed, moved or late-arriving dimension rows restate balances and a
-   movement waiting for its product counts once the product arrives;
-5. diff on-hand and alerts against the previous committed version into upsert
-   and delete changelogs; write every table under the batch id (on-hand and
-   alerts spread over 6 buckets by key), then commit.
-
-Balances are keyed by ids, so the per-batch work grows with the batch, the
-balances and the dimensions, not with the ledger.
+4. find the site-and-SKU keys the batch can change: the old and new keys of
+   every (bin, product) pair whose balance changed or whose bin, site or
+   product changed. Only those keys are recomputed, from the balances of the
+   pairs that map to them under the current dimensions, so renamed, moved or
+   late-arriving dimension rows restate balances and a movement waiting for
+   its product counts once the product arrives;
+5. diff the recomputed keys against the previous committed version into
+   upsert and delete changelogs; write on-hand and alerts (the previous rows
+   of untouched keys plus the recomputed ones, spread over 6 buckets by key)
+   and the changelogs under the batch id, then commit.
+
+Balances are keyed by ids and only touched keys are recomputed, so the joins
+and aggregations of a batch grow with the batch; the snapshots are copied
+forward.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockpulse.functions.changes import is_delete
 from stockpulse.functions import stock as Q
 from stockpulse.operators import stock as S
-from stockpulse.operators.changes import latest_per_key
+from stockpulse.operators.changes import current_rows, latest_per_key
 from stockpulse.sinks.versioned import Versions, child_numbers
 from stockpulse.sources.schemas import ROW_COLUMNS
 from stockpulse.sources.tables import ChangeLogs
@@ -119,12 +125,16 @@ class InventoryStateJob:
                   .filter(F.col("location_id").isNotNull() & F.col("product_id").isNotNull())
                   .groupBy(*PAIR).agg(F.sum("dq").alias("dq"), F.sum("dc").alias("dc"), F.sum("dn").alias("dn"),
                                       F.max("added_at").alias("added_at"), F.max("removed_at").alias("removed_at")))
+        deltas = self.versions.write("changed_pairs", batch_id, deltas)
+        changed = deltas.select(*PAIR)
         base = self.versions.read_as_of("balance", prev)
         if base is None:
             base = deltas.select(*PAIR, F.lit(0).cast("long").alias("qty"), F.lit(0).cast("long").alias("movement_count"),
                                  F.lit(0).cast("long").alias("qty_count"),
                                  F.lit(None).cast("timestamp").alias("last_movement_at")).limit(0)
-        merged = base.join(deltas, PAIR, "full_outer").select(
+        # Only changed pairs are merged; the other balances are copied forward unchanged.
+        before = base.join(changed, PAIR, "left_semi")
+        merged = before.join(deltas, PAIR, "full_outer").select(
             *PAIR,
             (F.coalesce("qty", F.lit(0)) + F.coalesce("dq", F.lit(0))).cast("long").alias("qty"),
             (F.coalesce("movement_count", F.lit(0)) + F.coalesce("dc", F.lit(0))).cast("long").alias("movement_count"),
@@ -133,9 +143,10 @@ class InventoryStateJob:
             (F.col("removed_at").isNotNull() & F.col("last_movement_at").isNotNull()
              & (F.col("removed_at") >= F.col("last_movement_at"))).alias("_recheck"))
         merged = self.versions.write("balance_staged", batch_id, merged.filter(F.col("movement_count") > 0))
+        kept = base.join(changed, PAIR, "left_anti")
         recheck = merged.filter(F.col("_recheck")).select(*PAIR)
         if recheck.isEmpty():
-            return self.versions.write("balance", batch_id, merged.drop("_recheck"))
+            return self.versions.write("balance", batch_id, kept.unionByName(merged.drop("_recheck")))
         everything = self.store.stored(before_batch=batch_id + 1)
         at_pairs = (everything.filter(F.col("source_table") == "movement_changes")
                     .join(recheck, PAIR, "left_semi").select("id").distinct())
@@ -148,7 +159,75 @@ class InventoryStateJob:
                   .select(*PAIR, "qty", "movement_count", "qty_count",
                           F.when(F.col("_recheck"), F.col("_fixed_at")).otherwise(F.col("last_movement_at"))
                           .alias("last_movement_at")))
-        return self.versions.write("balance", batch_id, result)
+        return self.versions.write("balance", batch_id, kept.unionByName(result))
+
+    # -- on-hand and alerts ------------------------------------------------
+    @staticmethod
+    def _logs(dims: dict[str, DataFrame]) -> ChangeLogs:
+        return ChangeLogs(sites=dims["warehouse_changes"], bins=dims["bin_changes"],
+                          products=dims["product_changes"], movements=None)
+
+    @staticmethod
+    def _known(balance: DataFrame) -> DataFrame:
+        # A pair whose movements all lack a quantity has an unknown (null) balance, as a plain sum gives.
+        return balance.withColumn("qty", F.when(F.col("qty_count") > 0, F.col("qty")))
+
+    def _affected_keys(self, stored: DataFrame, batch_id: int, prev: int, counts: dict[str, int],
+                       old_dims: dict[str, DataFrame], dims: dict[str, DataFrame], balance: DataFrame) -> DataFrame:
+        """Site-and-SKU keys whose row may change: old and new keys of every pair the batch touched.
+
+        A pair is touched when its balance changed, or when its bin, its bin's
+        site or its product changed. Keys outside this set keep their rows.
+        """
+        touched = []
+        if counts.get("movement_changes"):
+            touched.append(self.versions.read("changed_pairs", batch_id).select(*PAIR))
+        ids = {t: stored.filter(F.col("source_table") == t).select("id").distinct()
+               for t in DIM_TABLES if counts.get(t)}
+        if "bin_changes" in ids:
+            touched.append(balance.join(ids["bin_changes"].withColumnRenamed("id", "location_id"),
+                                        "location_id", "left_semi").select(*PAIR))
+        if "product_changes" in ids:
+            touched.append(balance.join(ids["product_changes"].withColumnRenamed("id", "product_id"),
+                                        "product_id", "left_semi").select(*PAIR))
+        if "warehouse_changes" in ids:
+            site_ids = ids["warehouse_changes"].withColumnRenamed("id", "warehouse_id")
+            bins_at = []
+            for d in (old_dims, dims):
+                bins_at.append(current_rows(d["bin_changes"], ["warehouse_id"])
+                               .join(site_ids, "warehouse_id", "left_semi")
+                               .select(F.col("id").alias("location_id")))
+            touched.append(balance.join(bins_at[0].unionByName(bins_at[1]), "location_id", "left_semi")
+                           .select(*PAIR))
+        pairs = reduce(DataFrame.unionByName, touched).distinct()
+        keys = []
+        for d in (old_dims, dims):
+            placed = S.place(pairs, self._logs(d), product_columns=("sku", "name", "unit"),
+                             site_columns=("warehouse_code", "warehouse_name"))
+            keys.append(placed.select(*S.ON_HAND_KEY))
+        return self.versions.write("affected_keys", batch_id, keys[0].unionByName(keys[1]).distinct())
+
+    def _refresh(self, keys: DataFrame, dims: dict[str, DataFrame], balance: DataFrame) -> DataFrame:
+        """On-hand rows of the given keys, from the balances of the pairs that map to them."""
+        sites = (current_rows(dims["warehouse_changes"], ["code", "name"])
+                 .join(keys.select(F.col("warehouse_code").alias("code"), F.col("warehouse_name").alias("name"))
+                       .distinct(), ["code", "name"], "left_semi").select(F.col("id").alias("warehouse_id")))
+        bins = (current_rows(dims["bin_changes"], ["warehouse_id"]).join(sites, "warehouse_id", "left_semi")
+                .select(F.col("id").alias("location_id")))
+        products = (current_rows(dims["product_changes"], ["sku", "name", "unit"])
+                    .join(keys.select("sku", F.col("product_name").alias("name"), "unit").distinct(),
+                          ["sku", "name", "unit"], "left_semi").select(F.col("id").alias("product_id")))
+        pairs = balance.join(bins, "location_id", "left_semi").join(products, "product_id", "left_semi")
+        rows = S.on_hand_from_balance(self._known(pairs), self._logs(dims))
+        return rows.join(keys, S.ON_HAND_KEY, "left_semi")
+
+    def _write_tables(self, batch_id: int, on_hand: DataFrame, alerts: DataFrame,
+                      on_hand_changes: DataFrame, alert_changes: DataFrame) -> None:
+        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        self.versions.write("on_hand", batch_id, on_hand, OUTPUT_BUCKETS, ["warehouse_code", "sku"])
+        self.versions.write("low_stock", batch_id, alerts, OUTPUT_BUCKETS, ["warehouse_code", "sku"])
+        self.versions.write("on_hand_changes", batch_id, on_hand_changes.select("*", stamp))
+        self.versions.write("low_stock_changes", batch_id, alert_changes.select("*", stamp))
 
     # -- one micro-batch ----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -160,27 +239,34 @@ class InventoryStateJob:
         if not counts and prev is not None:
             self.versions.commit(batch_id)
             return
+        old_dims = {t: self.versions.read_as_of(t, prev) for t in DIM_TABLES}
         dims = self._dims(stored, batch_id, prev, counts)
         if counts.get("movement_changes") or prev is None:
             balance = self._balances(stored, batch_id, prev)
         else:
             balance = self.versions.read_as_of("balance", prev)
-        logs = ChangeLogs(sites=dims["warehouse_changes"], bins=dims["bin_changes"],
-                          products=dims["product_changes"], movements=None)
-        # A pair whose movements all lack a quantity has an unknown (null) balance, as a plain sum gives.
-        known = balance.withColumn("qty", F.when(F.col("qty_count") > 0, F.col("qty")))
-        on_hand = self.versions.write("on_hand", batch_id, S.on_hand_from_balance(known, logs),
-                                      OUTPUT_BUCKETS, ["warehouse_code", "sku"])
-        alerts = self.versions.write("low_stock", batch_id, S.low_stock_alerts(on_hand),
-                                     OUTPUT_BUCKETS, ["warehouse_code", "sku"])
         on_hand_values = [c for c in S.ON_HAND_COLUMNS if c not in S.ON_HAND_KEY]
         alert_values = [c for c in S.ALERT_COLUMNS if c not in S.ON_HAND_KEY]
-        self.versions.write("on_hand_changes", batch_id,
-                            diff_keyed(self.versions.read_as_of("on_hand", prev), on_hand, S.ON_HAND_KEY,
-                                       on_hand_values).withColumn("batch_id", F.lit(batch_id).cast("long")))
-        self.versions.write("low_stock_changes", batch_id,
-                            diff_keyed(self.versions.read_as_of("low_stock", prev), alerts, S.ON_HAND_KEY,
-                                       alert_values).withColumn("batch_id", F.lit(batch_id).cast("long")))
+        old_on_hand = self.versions.read_as_of("on_hand", prev)
+        if old_on_hand is None or any(v is None for v in old_dims.values()):
+            on_hand = S.on_hand_from_balance(self._known(balance), self._logs(dims))
+            alerts = S.low_stock_alerts(on_hand)
+            self._write_tables(batch_id, on_hand, alerts,
+                               diff_keyed(old_on_hand, on_hand, S.ON_HAND_KEY, on_hand_values),
+                               diff_keyed(self.versions.read_as_of("low_stock", prev), alerts, S.ON_HAND_KEY,
+                                          alert_values))
+            self.versions.commit(batch_id)
+            return
+        keys = self._affected_keys(stored, batch_id, prev, counts, old_dims, dims, balance)
+        fresh = self.versions.write("refreshed", batch_id, self._refresh(keys, dims, balance))
+        fresh_alerts = S.low_stock_alerts(fresh)
+        old_alerts = self.versions.read_as_of("low_stock", prev)
+        on_hand = old_on_hand.join(keys, S.ON_HAND_KEY, "left_anti").unionByName(fresh)
+        alerts = old_alerts.join(keys, S.ON_HAND_KEY, "left_anti").unionByName(fresh_alerts)
+        self._write_tables(
+            batch_id, on_hand, alerts,
+            diff_keyed(old_on_hand.join(keys, S.ON_HAND_KEY, "left_semi"), fresh, S.ON_HAND_KEY, on_hand_values),
+            diff_keyed(old_alerts.join(keys, S.ON_HAND_KEY, "left_semi"), fresh_alerts, S.ON_HAND_KEY, alert_values))
         self.versions.commit(batch_id)
 
     # -- reading results ----------------------------------------------------
