@@ -73,4 +73,4 @@ def ingest(spark: SparkSession, source_folder: str, state_root: str, per_table_f
 def ingest_change_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct change record with its validation result, as appended to the change store."""
     store = ingest(spark, base_dir, new_work_dir(spark, "change-store"))
-    return ingest_report(store.stored())
+    return ingest_report(store.all_records())

@@ -96,7 +96,7 @@ class InventoryStateJob:
 
     def _balances(self, stored: DataFrame, batch_id: int, prev: int | None) -> DataFrame:
         fresh = self._movement_rows(stored.filter(F.col("source_table") == "movement_changes"))
-        earlier = self.store.stored(before_batch=batch_id)
+        earlier = self.store.all_records(before_batch=batch_id)
         touched = fresh.select("id").distinct()
         if earlier is not None:
             history = self._movement_rows(earlier.filter(F.col("source_table") == "movement_changes")
@@ -147,7 +147,7 @@ class InventoryStateJob:
         recheck = merged.filter(F.col("_recheck")).select(*PAIR)
         if recheck.isEmpty():
             return self.versions.write("balance", batch_id, kept.unionByName(merged.drop("_recheck")))
-        everything = self.store.stored(before_batch=batch_id + 1)
+        everything = self.store.all_records(before_batch=batch_id + 1)
         at_pairs = (everything.filter(F.col("source_table") == "movement_changes")
                     .join(recheck, PAIR, "left_semi").select("id").distinct())
         all_versions = self._movement_rows(everything.filter(F.col("source_table") == "movement_changes")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from stockpulse.functions.changes import ms_to_timestamp, op_code
 from stockpulse.sources.schemas import CHANGE_META, CHANGE_TABLES, REQUIRED_COLUMNS, ROW_COLUMNS, SCHEMAS
@@ -63,16 +64,27 @@ def validate(rows: DataFrame) -> DataFrame:
     return rows.withColumn("op", op).withColumn("reason", reason).withColumn("accepted", reason.isNull())
 
 
+def stored_schema() -> T.StructType:
+    """Layout of the change store's files, with its two folder columns."""
+    fields = [T.StructField(n, t, True) for n, t in ALL_COLUMNS]
+    fields += [T.StructField(n, SCHEMAS["movement_changes"][n].dataType, True) for n in META_COLUMNS]
+    fields += [T.StructField("op", T.StringType(), True), T.StructField("reason", T.StringType(), True),
+               T.StructField("accepted", T.BooleanType(), True),
+               T.StructField("batch", T.IntegerType(), True), T.StructField("source_table", T.StringType(), True)]
+    return T.StructType(fields)
+
+
 def ingest_report(validated: DataFrame) -> DataFrame:
     return validated.select("source_table", "_offset", "id", "op", ms_to_timestamp("__source_ts_ms").alias("source_ts"),
                             "accepted", "reason")
 
 
 class ChangeStore:
-    """Append-only store of distinct change records, partitioned by batch and table.
+    """Append-only store of distinct change records, per batch and table.
 
-    Every record read is kept once, with its validation result; rejected
-    records are also written to a quarantine folder with their reason.
+    Accepted records go to ``store/``; rejected ones go, whole and with their
+    reason, to ``quarantine/``. Both are partitioned by batch and table, and a
+    record read again (same table and offset) is kept only the first time.
     Writes for batch N go to ``batch=N`` folders in overwrite mode, so a
     replayed batch leaves the same files.
     """
@@ -83,21 +95,35 @@ class ChangeStore:
         self.records = f"{self.root}/store"
         self.quarantine = f"{self.root}/quarantine"
 
-    def stored(self, before_batch: int | None = None) -> DataFrame | None:
+    def _read(self, folder: str, before_batch: int | None) -> DataFrame | None:
         from stockpulse.sinks.versioned import child_numbers
-        batches = child_numbers(self.spark, self.records, "batch=")
+        batches = child_numbers(self.spark, folder, "batch=")
         if before_batch is not None:
             batches = [b for b in batches if b < before_batch]
         if not batches:
             return None
-        df = self.spark.read.option("basePath", self.records).parquet(
-            *[f"{self.records}/batch={b}" for b in batches])
-        return df
+        return (self.spark.read.schema(stored_schema()).option("basePath", folder)
+                .parquet(*[f"{folder}/batch={b}" for b in batches]))
+
+    def stored(self, before_batch: int | None = None) -> DataFrame | None:
+        """Accepted records of the batches before ``before_batch`` (all batches when None)."""
+        return self._read(self.records, before_batch)
+
+    def rejected(self, before_batch: int | None = None) -> DataFrame | None:
+        """Quarantined records with their reason."""
+        return self._read(self.quarantine, before_batch)
+
+    def all_records(self, before_batch: int | None = None) -> DataFrame | None:
+        """Accepted and quarantined records together, in the stored layout."""
+        parts = [df for df in (self.stored(before_batch), self.rejected(before_batch)) if df is not None]
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's new distinct records and return them as stored."""
+        """Store the batch's new distinct records and return all of them, accepted or not, as stored."""
         rows = batch.dropDuplicates(["source_table", "_offset"])
-        earlier = self.stored(before_batch=batch_id)
+        earlier = self.all_records(before_batch=batch_id)
         if earlier is not None:
             # Offsets grow per topic and repeated reads arrive close to the original, so
             # only stored offsets at or above the batch's lowest one per topic can
@@ -109,10 +135,11 @@ class ChangeStore:
                 seen = earlier.filter(window).select("source_table", "_offset")
                 rows = rows.join(seen, ["source_table", "_offset"], "left_anti")
         validated = validate(rows)
-        path = f"{self.records}/batch={batch_id}"
-        validated.write.mode("overwrite").partitionBy("source_table").parquet(path)
-        stored = self.spark.read.parquet(path)
-        (stored.filter(~F.col("accepted"))
-         .select("source_table", "_offset", "id", "op", "reason")
-         .write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}"))
-        return stored
+        staged = f"{self.root}/staged/batch={batch_id}"
+        validated.write.mode("overwrite").partitionBy("source_table").parquet(staged)
+        written = self.spark.read.parquet(staged)
+        written.filter(F.col("accepted")).write.mode("overwrite").partitionBy("source_table").parquet(
+            f"{self.records}/batch={batch_id}")
+        written.filter(~F.col("accepted")).write.mode("overwrite").partitionBy("source_table").parquet(
+            f"{self.quarantine}/batch={batch_id}")
+        return written

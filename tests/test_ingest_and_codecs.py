@@ -28,13 +28,14 @@ def test_ingest_restart_keeps_each_record_once(spark, odd_dir):
         # The second file repeats the last stretch of the first one, as a re-read after a restart would.
         df.filter(F.col("_offset") >= mid - 50).coalesce(1).write.mode("append").parquet(f"{work}/topics/{table}")
     store = T.ingest(spark, f"{work}/topics", f"{work}/state", per_table_folders=True)
-    stored = store.stored()
+    stored = store.all_records()
     assert stored.groupBy("source_table", "_offset").count().filter("count > 1").count() == 0
     for table in CHANGE_TABLES:
         want = read_table(spark, odd_dir, table).select("_offset").distinct().count()
         assert stored.filter(F.col("source_table") == table).count() == want
-    rejected = spark.read.parquet(f"{work}/state/quarantine")
-    assert rejected.count() == stored.filter(~F.col("accepted")).count()
+    assert store.stored().filter(~F.col("accepted")).count() == 0
+    rejected = store.rejected()
+    assert rejected.count() > 0 and rejected.filter(F.col("accepted") | F.col("reason").isNull()).count() == 0
 
 
 def _plain(v):
