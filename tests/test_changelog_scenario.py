@@ -61,3 +61,29 @@ def test_alert_changelog_scenario(spark):
     final = {(r.warehouse_code, r.sku): r.on_hand for r in job.current("on_hand").collect()}
     assert ("KDI", "LUB-HD40-20L") not in final and final[("BPN", "FLT-OIL-1045")] == 112
     assert job.current("low_stock").filter(F.col("warehouse_code") == "BPN").count() == 0
+
+
+def test_delivery_follows_committed_changes(spark):
+    import json
+
+    from stockpulse.operators.delivery import Sender
+    from stockpulse.streaming.delivery import AlertDeliveryJob
+
+    work = tempfile.mkdtemp(prefix="deliver-")
+    job = InventoryStateJob(spark, f"{work}/inventory")
+    job.process(_batch(spark, sites=G.site_rows(), bins=G.bin_rows(), products=G.product_rows(),
+                       movements=G.movement_rows()), 0)
+
+    def transport(method, path, content_type, body, timeout, idempotency_key):
+        return 500 if json.loads(body)["warehouse_code"] == "KDI" else 200
+
+    sender = Sender(transport, sleep=lambda s: None)
+    delivery = AlertDeliveryJob(spark, f"{work}/inventory", f"{work}/delivery", sender, parallelism=2)
+    first = {r.warehouse_code: r for r in delivery.run().collect()}
+    assert set(first) == {"BPN", "KDI", "SFF"} and not first["KDI"].delivered and first["KDI"].attempts == 6
+    assert delivery.run() is None
+    job.process(_batch(spark, movements=[G.movement_row(10, "JKT", "BLT-V-A55", "out", -350, 10)]), 1)
+    job.process(_batch(spark, movements=[G.movement_row(11, "JKT", "BLT-V-A55", "out", -1, 11)]), 2)
+    second = delivery.run().collect()
+    assert [(r.warehouse_code, r.batch_id) for r in second] == [("JKT", 1), ("JKT", 2)]
+    assert delivery.failures().count() == 1 and delivery.outcomes().count() == 5
