@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockpulse.functions.changes import is_delete, ms_to_timestamp, op_code, op_label
-from stockpulse.operators.running import running_aggregate
+from stockpulse.operators.running import adjacent_rows, running_aggregate
 from stockpulse.sources.schemas import ROW_COLUMNS
 
 META = ("__deleted", "__op", "__source_ts_ms", "_offset")
@@ -76,26 +76,24 @@ def label_change_ops(logs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _previous_in_id(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``prev_<c>`` from the previous change of the same id by offset."""
-    w = Window.partitionBy("id").orderBy("_offset")
-    for c in columns:
-        df = df.withColumn(f"prev_{c}", F.lag(c).over(w))
-    return df.withColumn("_is_first", F.lag("_offset").over(w).isNull())
+# Width of the offset ranges that split one id's changes across tasks.
+OFFSET_BUCKET = 1 << 18
+
+
+def _offset_bucket() -> Column:
+    return F.floor(F.col("_offset") / OFFSET_BUCKET)
 
 
 def product_history(product_changes: DataFrame) -> DataFrame:
     """Every product version with the interval it was in force, by commit time."""
     cols = [c for c, _ in ROW_COLUMNS["product_changes"] if c not in ("created_at", "updated_at")]
     rows = distinct_changes(product_changes.select(*cols, "__op", "__deleted", "__source_ts_ms", "_offset"))
-    w = Window.partitionBy("id").orderBy("_offset")
-    with_next = (rows.withColumn("_next_ts", F.lead("__source_ts_ms").over(w))
-                 .withColumn("_next_offset", F.lead("_offset").over(w)))
+    with_next = adjacent_rows(rows, ["id"], "_offset", _offset_bucket(), ["__source_ts_ms"], "next", "next_")
     return (with_next.filter(~is_delete())
             .select("id", "_offset", "sku", "name", "unit", "barcode", "min_stock",
                     ms_to_timestamp("__source_ts_ms").alias("valid_from"),
-                    ms_to_timestamp("_next_ts").alias("valid_to"),
-                    F.col("_next_offset").isNull().alias("is_current")))
+                    ms_to_timestamp("next___source_ts_ms").alias("valid_to"),
+                    (~F.col("next_exists")).alias("is_current")))
 
 
 def _live_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -105,8 +103,9 @@ def _live_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def bin_site_moves(bin_changes: DataFrame) -> DataFrame:
     """Bins whose site changed between consecutive live versions."""
-    versions = _previous_in_id(_live_versions(bin_changes, ["code", "warehouse_id"]), ["warehouse_id"])
-    return (versions.filter(~F.col("_is_first") & ~F.col("warehouse_id").eqNullSafe(F.col("prev_warehouse_id")))
+    versions = adjacent_rows(_live_versions(bin_changes, ["code", "warehouse_id"]), ["id"], "_offset",
+                             _offset_bucket(), ["warehouse_id"])
+    return (versions.filter(F.col("prev_exists") & ~F.col("warehouse_id").eqNullSafe(F.col("prev_warehouse_id")))
             .select("id", "code", F.col("prev_warehouse_id").alias("from_warehouse_id"),
                     F.col("warehouse_id").alias("to_warehouse_id"),
                     ms_to_timestamp("__source_ts_ms").alias("moved_at"), "_offset"))
@@ -114,8 +113,9 @@ def bin_site_moves(bin_changes: DataFrame) -> DataFrame:
 
 def min_stock_changes(product_changes: DataFrame) -> DataFrame:
     """Reorder point changes between consecutive live product versions, null-safe."""
-    versions = _previous_in_id(_live_versions(product_changes, ["sku", "min_stock"]), ["min_stock"])
-    return (versions.filter(~F.col("_is_first") & ~F.col("min_stock").eqNullSafe(F.col("prev_min_stock")))
+    versions = adjacent_rows(_live_versions(product_changes, ["sku", "min_stock"]), ["id"], "_offset",
+                             _offset_bucket(), ["min_stock"])
+    return (versions.filter(F.col("prev_exists") & ~F.col("min_stock").eqNullSafe(F.col("prev_min_stock")))
             .select("id", "sku", F.col("prev_min_stock").alias("old_min_stock"),
                     F.col("min_stock").alias("new_min_stock"),
                     ms_to_timestamp("__source_ts_ms").alias("changed_at"), "_offset"))

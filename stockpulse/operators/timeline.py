@@ -42,6 +42,7 @@ def capture_day(first_day: Column) -> Column:
 
 
 def _day_versions(changes: DataFrame, columns: list[str], first_day) -> DataFrame:
+    # Day versions: one row per id and captured day, so a per-id window stays small.
     return versions_in_force(changes, columns, capture_day(F.lit(first_day)))
 
 
