@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockpulse.functions import stock as S
+from stockpulse.functions.time import utc_date, utc_instant, utc_month
 from stockpulse.operators.changes import current_rows
 from stockpulse.sources.tables import ChangeLogs
 
@@ -121,7 +122,7 @@ def outbound_velocity(logs: ChangeLogs, size: str = "1 hour") -> DataFrame:
 
 def daily_outbound(logs: ChangeLogs) -> DataFrame:
     """Units shipped and shipment count per UTC day, site and SKU."""
-    rows = _outbound(logs, {"day": F.to_date("created_at")})
+    rows = _outbound(logs, {"day": utc_date("created_at")})
     return rows.select("day", "warehouse_code", "sku", "qty_shipped", "movement_count")
 
 
@@ -182,8 +183,8 @@ def days_of_cover(logs: ChangeLogs, window_start: str = "2026-06-03 00:00:00",
                   window_end: str = "2026-07-01 00:00:00", days: int = 28) -> DataFrame:
     """Days current stock lasts at the average daily shipping rate of a recent window."""
     moves = current_movements(logs, ["product_id", "location_id", "type", "qty", "created_at"])
-    in_window = ((F.col("type") == "out") & (F.col("created_at") >= F.to_timestamp(F.lit(window_start)))
-                 & (F.col("created_at") < F.to_timestamp(F.lit(window_end))))
+    in_window = ((F.col("type") == "out") & (F.col("created_at") >= utc_instant(window_start))
+                 & (F.col("created_at") < utc_instant(window_end)))
     partial = (moves.groupBy("location_id", "product_id")
                .agg(F.sum(S.signed_qty()).alias("qty"),
                     F.sum(F.when(in_window, S.shipped_qty()).otherwise(F.lit(0))).alias("shipped")))
@@ -201,7 +202,7 @@ def adjustment_summary(logs: ChangeLogs, large_abs_qty: int = 10) -> DataFrame:
     moves = current_movements(logs, ["product_id", "location_id", "type", "qty", "created_at"])
     adj = moves.filter((F.col("type") == "adjust") & F.col("created_at").isNotNull())
     absq = F.abs(S.signed_qty())
-    partial = (adj.groupBy(F.date_format("created_at", "yyyy-MM").alias("month"), "location_id", "product_id")
+    partial = (adj.groupBy(utc_month("created_at").alias("month"), "location_id", "product_id")
                .agg(F.count(F.lit(1)).alias("n"), F.sum(S.signed_qty()).alias("net"), F.sum(absq).alias("gross"),
                     F.count(F.when(absq >= large_abs_qty, F.lit(1))).alias("large")))
     placed = place(partial, logs, product_columns=("sku",), site_columns=("warehouse_code",))
@@ -240,7 +241,7 @@ def unplaced_movements(logs: ChangeLogs) -> DataFrame:
 def dead_stock(logs: ChangeLogs, as_of: str = "2026-07-01 00:00:00", days: int = 30) -> DataFrame:
     """Site and SKU pairs holding stock that shipped nothing in the ``days`` before ``as_of``."""
     moves = current_movements(logs, ["product_id", "location_id", "type", "qty", "created_at"])
-    end = F.to_timestamp(F.lit(as_of))
+    end = utc_instant(as_of)
     outs = F.col("type") == "out"
     recent = outs & (F.col("created_at") >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col("created_at") < end)
     partial = (moves.groupBy("location_id", "product_id")
@@ -283,7 +284,7 @@ def operator_activity(logs: ChangeLogs) -> DataFrame:
     moves = current_movements(logs, ["type", "qty", "user_id", "created_at"])
     q = S.signed_qty()
     return (moves.filter(F.col("created_at").isNotNull())
-            .groupBy("user_id", F.to_date("created_at").alias("day"))
+            .groupBy("user_id", utc_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("movements"),
                  F.coalesce(F.sum(F.when(F.col("type") == "in", q)), F.lit(0)).cast("long").alias("received_units"),
                  F.coalesce(F.sum(F.when(F.col("type") == "out", -q)), F.lit(0)).cast("long").alias("shipped_units"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockpulse.functions import stock as S
+from stockpulse.functions.time import utc_date_of_millis
 from stockpulse.operators.audits import versions_in_force
 from stockpulse.operators.stock import ON_HAND_KEY
 from stockpulse.session import materialize
@@ -33,12 +34,12 @@ def first_capture_day(logs: ChangeLogs) -> DataFrame:
     u = days[0]
     for d in days[1:]:
         u = u.unionByName(d)
-    return u.agg(F.to_date(F.timestamp_millis(F.min("m"))).alias("first_day"))
+    return u.agg(utc_date_of_millis(F.min("m")).alias("first_day"))
 
 
 def capture_day(first_day: Column) -> Column:
     """UTC day of a change's commit time; changes without one belong to the first day."""
-    return F.coalesce(F.to_date(F.timestamp_millis(F.col("__source_ts_ms"))), first_day)
+    return F.coalesce(utc_date_of_millis("__source_ts_ms"), first_day)
 
 
 def _day_versions(changes: DataFrame, columns: list[str], first_day) -> DataFrame:
