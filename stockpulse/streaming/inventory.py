@@ -74,6 +74,23 @@ class InventoryStateJob:
     def __post_init__(self):
         self.store = ChangeStore(self.spark, self.root)
         self.versions = Versions(self.spark, self.root)
+        self._kept: list[DataFrame] = []
+        self._changed_pairs = None
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Keep a small per-batch intermediate for reuse within the batch.
+
+        Its lineage reaches back only to written tables, so a lost executor
+        recomputes it; it is released when the batch ends.
+        """
+        df = df.persist()
+        self._kept.append(df)
+        return df
+
+    def _release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept = []
 
     # -- dimensions ---------------------------------------------------------
     def _dims(self, stored: DataFrame, batch_id: int, prev: int | None, counts: dict[str, int]) -> dict[str, DataFrame]:
@@ -125,7 +142,8 @@ class InventoryStateJob:
                   .filter(F.col("location_id").isNotNull() & F.col("product_id").isNotNull())
                   .groupBy(*PAIR).agg(F.sum("dq").alias("dq"), F.sum("dc").alias("dc"), F.sum("dn").alias("dn"),
                                       F.max("added_at").alias("added_at"), F.max("removed_at").alias("removed_at")))
-        deltas = self.versions.write("changed_pairs", batch_id, deltas)
+        deltas = self._keep(deltas)
+        self._changed_pairs = deltas
         changed = deltas.select(*PAIR)
         base = self.versions.read_as_of("balance", prev)
         if base is None:
@@ -142,7 +160,7 @@ class InventoryStateJob:
             F.greatest("last_movement_at", "added_at").alias("last_movement_at"),
             (F.col("removed_at").isNotNull() & F.col("last_movement_at").isNotNull()
              & (F.col("removed_at") >= F.col("last_movement_at"))).alias("_recheck"))
-        merged = self.versions.write("balance_staged", batch_id, merged.filter(F.col("movement_count") > 0))
+        merged = self._keep(merged.filter(F.col("movement_count") > 0))
         kept = base.join(changed, PAIR, "left_anti")
         recheck = merged.filter(F.col("_recheck")).select(*PAIR)
         if recheck.isEmpty():
@@ -181,7 +199,7 @@ class InventoryStateJob:
         """
         touched = []
         if counts.get("movement_changes"):
-            touched.append(self.versions.read("changed_pairs", batch_id).select(*PAIR))
+            touched.append(self._changed_pairs.select(*PAIR))
         ids = {t: stored.filter(F.col("source_table") == t).select("id").distinct()
                for t in DIM_TABLES if counts.get(t)}
         if "bin_changes" in ids:
@@ -205,7 +223,7 @@ class InventoryStateJob:
             placed = S.place(pairs, self._logs(d), product_columns=("sku", "name", "unit"),
                              site_columns=("warehouse_code", "warehouse_name"))
             keys.append(placed.select(*S.ON_HAND_KEY))
-        return self.versions.write("affected_keys", batch_id, keys[0].unionByName(keys[1]).distinct())
+        return self._keep(keys[0].unionByName(keys[1]).distinct())
 
     def _refresh(self, keys: DataFrame, dims: dict[str, DataFrame], balance: DataFrame) -> DataFrame:
         """On-hand rows of the given keys, from the balances of the pairs that map to them."""
@@ -239,6 +257,12 @@ class InventoryStateJob:
         if not counts and prev is not None:
             self.versions.commit(batch_id)
             return
+        try:
+            self._process(stored, counts, batch_id, prev)
+        finally:
+            self._release()
+
+    def _process(self, stored: DataFrame, counts: dict[str, int], batch_id: int, prev: int | None) -> None:
         old_dims = {t: self.versions.read_as_of(t, prev) for t in DIM_TABLES}
         dims = self._dims(stored, batch_id, prev, counts)
         if counts.get("movement_changes") or prev is None:
@@ -258,7 +282,7 @@ class InventoryStateJob:
             self.versions.commit(batch_id)
             return
         keys = self._affected_keys(stored, batch_id, prev, counts, old_dims, dims, balance)
-        fresh = self.versions.write("refreshed", batch_id, self._refresh(keys, dims, balance))
+        fresh = self._keep(self._refresh(keys, dims, balance))
         fresh_alerts = S.low_stock_alerts(fresh)
         old_alerts = self.versions.read_as_of("low_stock", prev)
         on_hand = old_on_hand.join(keys, S.ON_HAND_KEY, "left_anti").unionByName(fresh)

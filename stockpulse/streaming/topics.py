@@ -80,45 +80,40 @@ def ingest_report(validated: DataFrame) -> DataFrame:
 
 
 class ChangeStore:
-    """Append-only store of distinct change records, per batch and table.
+    """Append-only store of distinct change records, per batch, validation result and table.
 
-    Accepted records go to ``store/``; rejected ones go, whole and with their
-    reason, to ``quarantine/``. Both are partitioned by batch and table, and a
-    record read again (same table and offset) is kept only the first time.
-    Writes for batch N go to ``batch=N`` folders in overwrite mode, so a
-    replayed batch leaves the same files.
+    Accepted records are the ``accepted=true`` partitions of the store; rejected
+    ones, whole and with their reason, are the ``accepted=false`` partitions
+    (the quarantine). A record read again (same table and offset) is kept only
+    the first time. Batch N writes one ``batch=N`` folder in overwrite mode, so
+    a replayed batch leaves the same files.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.records = f"{self.root}/store"
-        self.quarantine = f"{self.root}/quarantine"
 
-    def _read(self, folder: str, before_batch: int | None) -> DataFrame | None:
+    def all_records(self, before_batch: int | None = None) -> DataFrame | None:
+        """Accepted and quarantined records of the batches before ``before_batch`` (all when None)."""
         from stockpulse.sinks.versioned import child_numbers
-        batches = child_numbers(self.spark, folder, "batch=")
+        batches = child_numbers(self.spark, self.records, "batch=")
         if before_batch is not None:
             batches = [b for b in batches if b < before_batch]
         if not batches:
             return None
-        return (self.spark.read.schema(stored_schema()).option("basePath", folder)
-                .parquet(*[f"{folder}/batch={b}" for b in batches]))
+        return (self.spark.read.schema(stored_schema()).option("basePath", self.records)
+                .parquet(*[f"{self.records}/batch={b}" for b in batches]))
 
     def stored(self, before_batch: int | None = None) -> DataFrame | None:
-        """Accepted records of the batches before ``before_batch`` (all batches when None)."""
-        return self._read(self.records, before_batch)
+        """Accepted records only."""
+        df = self.all_records(before_batch)
+        return None if df is None else df.filter(F.col("accepted"))
 
     def rejected(self, before_batch: int | None = None) -> DataFrame | None:
-        """Quarantined records with their reason."""
-        return self._read(self.quarantine, before_batch)
-
-    def all_records(self, before_batch: int | None = None) -> DataFrame | None:
-        """Accepted and quarantined records together, in the stored layout."""
-        parts = [df for df in (self.stored(before_batch), self.rejected(before_batch)) if df is not None]
-        if not parts:
-            return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        """The quarantine: rejected records with their reason."""
+        df = self.all_records(before_batch)
+        return None if df is None else df.filter(~F.col("accepted"))
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's new distinct records and return all of them, accepted or not, as stored."""
@@ -134,12 +129,6 @@ class ChangeStore:
                                                      & (F.col("_offset") >= r["lo"]) for r in lowest])
                 seen = earlier.filter(window).select("source_table", "_offset")
                 rows = rows.join(seen, ["source_table", "_offset"], "left_anti")
-        validated = validate(rows)
-        staged = f"{self.root}/staged/batch={batch_id}"
-        validated.write.mode("overwrite").partitionBy("source_table").parquet(staged)
-        written = self.spark.read.parquet(staged)
-        written.filter(F.col("accepted")).write.mode("overwrite").partitionBy("source_table").parquet(
-            f"{self.records}/batch={batch_id}")
-        written.filter(~F.col("accepted")).write.mode("overwrite").partitionBy("source_table").parquet(
-            f"{self.quarantine}/batch={batch_id}")
-        return written
+        path = f"{self.records}/batch={batch_id}"
+        validate(rows).write.mode("overwrite").partitionBy("accepted", "source_table").parquet(path)
+        return (self.spark.read.schema(stored_schema()).option("basePath", self.records).parquet(path))
