@@ -101,9 +101,25 @@ def latest_movements(logs: ChangeLogs, n: int = 20) -> DataFrame:
             .select("id", *cols))
 
 
-def _outbound(logs: ChangeLogs, extra: dict[str, Column]) -> DataFrame:
-    """Outbound movements summed per extra buckets, bin and product, then per site and SKU."""
-    moves = current_movements(logs, ["product_id", "location_id", "type", "qty", "created_at"])
+# Time columns a velocity can be windowed on: event time, last update, or capture (commit) time.
+TIME_COLUMNS = ("created_at", "updated_at", "captured_at")
+
+
+def _outbound(logs: ChangeLogs, extra: dict[str, Column], time_col: str = "created_at") -> DataFrame:
+    """Outbound movements summed per extra buckets, bin and product, then per site and SKU.
+
+    ``time_col`` picks the time the buckets use; ``captured_at`` is the commit
+    time of the movement's current version. Movements without that time are
+    left out.
+    """
+    if time_col not in TIME_COLUMNS:
+        raise ValueError(f"time_col must be one of {TIME_COLUMNS}")
+    source = "__source_ts_ms" if time_col == "captured_at" else time_col
+    moves = current_movements(logs, ["product_id", "location_id", "type", "qty", *dict.fromkeys(["created_at", source])])
+    if time_col == "captured_at":
+        moves = moves.withColumn("created_at", F.timestamp_millis("__source_ts_ms"))
+    elif time_col != "created_at":
+        moves = moves.withColumn("created_at", F.col(time_col))
     outs = moves.filter((F.col("type") == "out") & F.col("created_at").isNotNull())
     partial = (outs.groupBy(*[v.alias(k) for k, v in extra.items()], "location_id", "product_id")
                .agg(F.sum(S.shipped_qty()).alias("qty_shipped"), F.count(F.lit(1)).alias("movement_count")))
@@ -113,9 +129,14 @@ def _outbound(logs: ChangeLogs, extra: dict[str, Column]) -> DataFrame:
                  F.sum("movement_count").cast("long").alias("movement_count")))
 
 
-def outbound_velocity(logs: ChangeLogs, size: str = "1 hour") -> DataFrame:
-    """Units shipped and shipment count per tumbling window, site and SKU."""
-    rows = _outbound(logs, {"window": F.window("created_at", size)})
+def outbound_velocity(logs: ChangeLogs, size: str = "1 hour", time_col: str = "created_at") -> DataFrame:
+    """Units shipped and shipment count per tumbling window, site and SKU.
+
+    Windows are half-open and aligned to the epoch. They use the movement's
+    event time by default; ``time_col="captured_at"`` windows on the time the
+    change was captured instead.
+    """
+    rows = _outbound(logs, {"window": F.window("created_at", size)}, time_col)
     return rows.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                        "warehouse_code", "sku", "qty_shipped", "movement_count")
 
@@ -291,3 +312,13 @@ def operator_activity(logs: ChangeLogs) -> DataFrame:
                  F.count(F.when(F.col("type") == "adjust", F.lit(1))).alias("adjustments"),
                  F.coalesce(F.sum(F.when(F.col("type") == "adjust", F.abs(q))), F.lit(0)).cast("long")
                  .alias("adjusted_units")))
+
+
+def on_hand_report(on_hand_rows: DataFrame) -> DataFrame:
+    """On-hand rows in report order: site, then SKU."""
+    return on_hand_rows.orderBy("warehouse_code", "sku")
+
+
+def alert_report(alerts: DataFrame) -> DataFrame:
+    """Alerts in report order: grade name (alphabetical, so CRITICAL, STOCKOUT, WARNING), then site."""
+    return alerts.orderBy("severity", "warehouse_code", "sku")

@@ -97,3 +97,18 @@ def test_ledger_edge_cases(spark):
     assert newest[-1] == 12
     cut = S.on_hand(G.seed_logs(spark, [G.movement_row(1, "KDI", "LUB-HD40-20L", "in", 1, 1, at=at)]))
     assert cut.first().last_movement_at == datetime.datetime(2026, 1, 2, 10, 59, 59, 999000)
+
+
+def test_velocity_on_capture_time_and_report_order(spark):
+    # Made-up movements for the test: shipped at 10:15 but captured an hour later.
+    moves = [G.movement_row(1, "BPN", "FLT-OIL-1045", "out", -5, 1, ts_ms=G.STAMP_MS + 3_600_000),
+             G.movement_row(2, "JKT", "BLT-V-A55", "out", -7, 2)]
+    logs = G.seed_logs(spark, moves)
+    by_event = {r.warehouse_code: r.window_start.hour for r in S.outbound_velocity(logs).collect()}
+    by_capture = {r.warehouse_code: r.window_start.hour
+                  for r in S.outbound_velocity(logs, time_col="captured_at").collect()}
+    assert by_event == {"BPN": 10, "JKT": 10} and by_capture == {"BPN": 11, "JKT": 10}
+    seed = G.seed_logs(spark)
+    report = [(r.severity, r.warehouse_code) for r in S.alert_report(S.low_stock_alerts(S.on_hand(seed))).collect()]
+    assert report == [("CRITICAL", "BPN"), ("CRITICAL", "SFF"), ("STOCKOUT", "KDI")]
+    assert [r.warehouse_code for r in S.on_hand_report(S.on_hand(seed)).collect()] == ["BPN", "JKT", "KDI", "SFF"]
