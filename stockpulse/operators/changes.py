@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stockpulse.functions.changes import is_delete, ms_to_timestamp, op_code, op_label
 from stockpulse.operators.running import adjacent_rows, running_aggregate
