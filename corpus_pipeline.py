@@ -8,9 +8,8 @@ executor costs no more than the stage it was running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockpulse.llm import exact_dedup, jobs, mixing, quality
+from stockpulse.llm import exact_dedup, jobs, mixing, pieces, quality, simhash
 from stockpulse.session import materialize
 
 
@@ -24,15 +23,27 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return simhash.drop_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources come near their target weights."""
     return mixing.mix_documents(docs)
 
 
+def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document in the mix."""
+    return pieces.encode_documents(docs, pieces.read_model())
+
+
 STAGES = [
     ("quality rules", apply_quality_rules),
     ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
     ("source mixing", mix_sources),
+    ("token ids", encode_pieces),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.text import lower_ascii, text_or_empty
+from stockpulse.session import materialize
 
 
 def content_hash(text: Column) -> Column:
@@ -35,10 +36,11 @@ def exact_duplicates(docs: DataFrame, *, keep: str = "last", hash_of=content_has
     keyed = docs.select("doc_id", text.alias("text")).select(
         "doc_id", hash_of(F.col("text")).alias("hash"), digest_of(F.col("text")).alias("text_sha256"), "text")
     chosen = F.max("doc_id") if keep == "last" else F.min("doc_id")
-    groups = (keyed.groupBy("hash", "text_sha256")
+    # Written once, so that the join deals out both sides anew and can split a hot group's rows.
+    groups = materialize(keyed.groupBy("hash", "text_sha256")
               .agg(chosen.alias("keep_id"), F.count(F.lit(1)).alias("n"),
                    F.min("text").alias("least"), F.max("text").alias("greatest"))
-              .select("hash", "text_sha256", "keep_id", "n", (F.col("least") == F.col("greatest")).alias("same")))
+              .select("hash", "text_sha256", "keep_id", "n", (F.col("least") == F.col("greatest")).alias("same")), "exact-dedup")
     return keyed.drop("text").join(groups, ["hash", "text_sha256"]).select(
         "doc_id",
         F.when(F.col("same"), F.col("keep_id")).otherwise(F.col("doc_id")).alias("keep_id"),

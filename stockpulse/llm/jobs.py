@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.llm import exact_dedup, mixing, quality, url_filter
+from stockpulse.llm import exact_dedup, mixing, pieces, quality, simhash, url_filter
 
 # The longest rule that fits a url decides.
 URL_RULES = [
@@ -43,3 +43,13 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words that the mix takes of every document, next to its source's target."""
     return mixing.mix_report(documents(spark, base_dir))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its fingerprint and its group of near duplicates."""
+    return simhash.near_duplicates(documents(spark, base_dir))
+
+
+def token_digests(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text they decode to."""
+    return pieces.token_digests(documents(spark, base_dir), pieces.read_model(model_path))

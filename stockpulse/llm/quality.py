@@ -110,3 +110,20 @@ def judge_documents(docs: DataFrame, *, key: tuple[str, ...] = ("doc_id",), host
     return (measured.join(hosts, measured["host"].eqNullSafe(hosts["_host"])).select(
         *key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("host_kept")).alias("kept"), "host", "failure_rate"))
+
+
+def keep_good_documents(docs: DataFrame, *, host: str = "source", min_words: int = MIN_WORDS,
+                        max_repeat_percent: int = MAX_REPEAT_PERCENT,
+                        max_host_failure: float = MAX_HOST_FAILURE) -> DataFrame:
+    """The documents that pass the rules and whose host does too, with the input's columns.
+
+    The verdict per document is taken where its text is; only hosts are joined back.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    measured = materialize(
+        text_measures(docs.select("text", F.col(host).alias("host"), row.alias("row")), ["host", "row"])
+        .withColumn("base_failed", fails_rules(min_words, max_repeat_percent))
+        .select("host", "base_failed", F.when(~F.col("base_failed"), F.col("row")).alias("row")), "quality")
+    hosts = host_verdicts(measured, max_host_failure).where("host_kept").select(F.col("host").alias("_host"))
+    kept = measured.where(~F.col("base_failed")).join(hosts, F.col("host").eqNullSafe(F.col("_host")), "left_semi")
+    return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
