@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.llm import exact_dedup, mixing, pieces, quality, simhash, url_filter
+from stockpulse.llm import exact_dedup, mixing, pieces, quality, repeats, simhash, url_filter
 
 # The longest rule that fits a url decides.
 URL_RULES = [
@@ -53,3 +53,8 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
     return pieces.token_digests(documents(spark, base_dir), pieces.read_model(model_path))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's size and what is left once passages of earlier documents are removed."""
+    return repeats.remove_repeats(documents(spark, base_dir))
