@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.llm import exact_dedup, mixing, pieces, quality, repeats, simhash, url_filter
+from stockpulse.llm import exact_dedup, html_text, language, mixing, pieces, private, quality, repeats, simhash, url_filter
 
 # The longest rule that fits a url decides.
 URL_RULES = [
@@ -58,3 +58,18 @@ def token_digests(spark: SparkSession, base_dir: str, model_path: str | None = N
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's size and what is left once passages of earlier documents are removed."""
     return repeats.remove_repeats(documents(spark, base_dir))
+
+
+def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind, and where it stands."""
+    return private.find_private_data(documents(spark, base_dir))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return html_text.extract_text(pages(spark, base_dir))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language as its words tell it."""
+    return language.identify_languages(documents(spark, base_dir))

@@ -24,6 +24,8 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 16
 # Text in one block; memory for a block is about 60 times as much.
 BLOCK_BYTES = 4 << 20
+# Distinct stretches that go through one transform.
+PORTION_BYTES = 128 << 10
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _NO_ID = np.iinfo(np.int64).max
@@ -91,7 +93,7 @@ def equal_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     """
     rank_of, depth = _eight(data), 8
     while True:
-        order = np.argsort(rank_of, kind="stable")
+        order = np.argsort(rank_of)
         ordered = rank_of[order]
         rank = np.empty(len(data), np.uint64)
         rank[order] = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1]))).astype(np.uint64)
@@ -138,14 +140,14 @@ def _texts(table: pa.Table):
 
 
 def _packed(columns: dict[str, np.ndarray | list], by: np.ndarray, name: str, **fixed) -> pa.Table:
-    """One row for each value of ``by``, each column's values there packed into bytes."""
+    """One row for each value of ``by``, each column's values there packed into bytes; lists hold bytes."""
     order = np.argsort(by, kind="stable")
     cuts = np.flatnonzero(np.concatenate(([True], by[order][1:] != by[order][:-1]))) if len(by) else np.empty(0, int)
     out = {name: pa.array(by[order][cuts].astype(np.int64))}
     out |= {k: pa.array(np.full(len(cuts), v, np.int64)) for k, v in fixed.items()}
     for key, values in columns.items():
         if isinstance(values, list):
-            parts = [b"".join(values[i] for i in part) for part in np.split(order, cuts[1:])] if len(cuts) else []
+            parts = [pa.compress(b"".join(values[i] for i in part), "zstd", asbytes=True) for part in np.split(order, cuts[1:])] if len(cuts) else []
         else:
             parts = [p.tobytes() for p in np.split(values[order], cuts[1:])] if len(cuts) else []
         out[key] = pa.array(parts, pa.binary())
@@ -215,20 +217,25 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
                 k: pa.array([], pa.binary()) for k in ("anchors", "digests", "owners", "sizes", "pieces")}})
         ids, data, _, _, anchors, first, last, owner, digests = shared_stretches(table, replies)
         order = np.lexsort((ids[owner], digests))
-        order = order[np.concatenate(([True], digests[order][1:] != digests[order][:-1]))] if len(order) else order
+        at = np.flatnonzero(np.concatenate(([True], digests[order][1:] != digests[order][:-1]))) if len(order) else order
+        # A negative size says that one row of the block alone holds the stretch.
+        alone = np.where(np.diff(np.append(at, len(order))) == 1, -1, 1)
+        order = order[at]
         raw = data.tobytes()
         pieces = [raw[a:b] for a, b in zip(first[order].tolist(), last[order].tolist())]
         anchors = anchors[order] & ~np.uint64(1)
         return _packed({"anchors": anchors, "digests": digests[order], "owners": ids[owner[order]],
-                        "sizes": last[order] - first[order], "pieces": pieces},
+                        "sizes": (alone * (last[order] - first[order])).astype(np.int32), "pieces": pieces},
                        (anchors >> np.uint64(1)) % buckets, "bucket", block=table.column("block")[0].as_py())
 
     def find_owners(table: pa.Table) -> pa.Table:
         anchors, row = _column(table, "anchors", np.uint64)
         digests, owners = _column(table, "digests", np.uint64)[0], _column(table, "owners", np.int64)[0]
-        sizes = _column(table, "sizes", np.int64)[0]
+        sizes = _column(table, "sizes", np.int32)[0].astype(np.int64)
+        single, sizes = sizes < 0, np.abs(sizes)
         ends = np.cumsum(sizes)
-        raw = b"".join(x.as_py() for x in table.column("pieces"))
+        raw = b"".join(pa.decompress(x.as_py(), int(n), "zstd", asbytes=True) for x, n in
+                       zip(table.column("pieces"), np.bincount(row, sizes, table.num_rows)))
         # Equal stretches fold into one, with the least document that holds it.
         order = np.lexsort((owners, digests, anchors))
         fresh = np.concatenate(([True], (digests[order][1:] != digests[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])))
@@ -240,9 +247,13 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         alone = np.concatenate(([True], own[1:] != own[:-1])) & np.concatenate((own[1:] != own[:-1], [True]))
         answers = [None] * len(one)
         several = np.flatnonzero(~alone)
-        if len(several):
-            pieces = [raw[e - s:e] for e, s in zip(ends[one[several]].tolist(), sizes[one[several]].tolist())]
-            for i, found in zip(several.tolist(), least_owner(pieces, owners[one[several]], length)):
+        # Different anchors never share a window, so they are taken in portions that fit a CPU's cache.
+        changes = np.concatenate(([True], own[several][1:] != own[several][:-1])) if len(several) else several
+        portion = np.cumsum(sizes[one[several]]) // PORTION_BYTES
+        portion = portion[np.maximum.accumulate(np.where(changes, np.arange(len(several)), 0))] if len(several) else portion
+        for part in np.split(several, np.flatnonzero(np.diff(portion)) + 1):
+            pieces = [raw[e - s:e] for e, s in zip(ends[one[part]].tolist(), sizes[one[part]].tolist())]
+            for i, found in zip(part.tolist(), least_owner(pieces, owners[one[part]], length) if pieces else []):
                 answers[i] = found
         # Runs of windows with the same least document, for each distinct stretch.
         run_at, run_to, run_owner, runs = [], [], [], np.ones(len(one), np.int64)
@@ -261,8 +272,10 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         offset = np.cumsum(runs) - runs
         count = runs[belongs]
         take = np.repeat(offset[belongs] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        blocks_of = np.repeat(table.column("block").to_numpy()[row], count)
-        return _packed({"digests": np.repeat(digests, count), "run_at": at[take], "run_to": to[take], "owners": who[take]},
+        # What no earlier document has needs no answer.
+        told = np.flatnonzero((who[take] < np.repeat(owners, count)) | ~np.repeat(single, count))
+        take, blocks_of = take[told], np.repeat(table.column("block").to_numpy()[row], count)[told]
+        return _packed({"digests": np.repeat(digests, count)[told], "run_at": at[take].astype(np.int32), "run_to": to[take].astype(np.int32), "owners": who[take]},
                        blocks_of, "block")
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -272,7 +285,8 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         known = _column(replies, "digests", np.uint64)[0]
         order = np.argsort(known, kind="stable")
         known = known[order]
-        run_at, run_to, least = (_column(replies, k, np.int64)[0][order] for k in ("run_at", "run_to", "owners"))
+        run_at, run_to, least = (_column(replies, k, t)[0][order] for k, t in
+                                 (("run_at", np.int32), ("run_to", np.int32), ("owners", np.int64)))
         low, high = np.searchsorted(known, digests), np.searchsorted(known, digests, side="right")
         count = high - low
         take = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
