@@ -28,6 +28,8 @@ BLOCK_BYTES = 4 << 20
 PORTION_BYTES = 128 << 10
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+# Anchors travel as six bytes. Should two fall together, their stretches are compared in vain.
+_ANCHOR_BITS = np.uint64((1 << 48) - 2)
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -71,7 +73,7 @@ def stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: in
     text_end = ends[long][np.searchsorted(starts[long], first, side="right") - 1]
     following = np.append(first[1:], len(data))
     last = np.minimum(following - 1, text_end - length)
-    return least[first], first, last + length
+    return least[first] & _ANCHOR_BITS, first, last + length
 
 
 def _digests(data: np.ndarray, anchors: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -149,14 +151,19 @@ def _packed(columns: dict[str, np.ndarray | list], by: np.ndarray, name: str, **
         if isinstance(values, list):
             parts = [pa.compress(b"".join(values[i] for i in part), "zstd", asbytes=True) for part in np.split(order, cuts[1:])] if len(cuts) else []
         else:
-            parts = [p.tobytes() for p in np.split(values[order], cuts[1:])] if len(cuts) else []
+            values = values[order]
+            if key == "anchors":
+                values = values.view(np.uint8).reshape(-1, 8)[:, :6]
+            parts = [p.tobytes() for p in np.split(values, cuts[1:])] if len(cuts) else []
         out[key] = pa.array(parts, pa.binary())
     return pa.table(out)
 
 
 def _column(table: pa.Table, name: str, kind) -> tuple[np.ndarray, np.ndarray]:
     """All packed values of a column, and the row each came from."""
-    parts = [np.frombuffer(x.as_buffer() if x.is_valid else b"", kind) for x in table.column(name)]
+    parts = [np.frombuffer(x.as_buffer() if x.is_valid else b"", np.uint8 if name == "anchors" else kind) for x in table.column(name)]
+    if name == "anchors":
+        parts = [np.pad(p.reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64).ravel() for p in parts]
     if not parts:
         return np.empty(0, kind), np.empty(0, np.int64)
     return np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
@@ -186,7 +193,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         # An anchor of several documents of the block is marked by its lowest bit.
         last = np.append(at[1:], len(anchors)) - 1
         shared = (owner[at] != owner[last]).astype(np.uint64) if len(at) else np.empty(0, np.uint64)
-        values = (anchors[at] & ~np.uint64(1)) | shared
+        values = anchors[at] | shared
         block = table.column("block")[0].as_py()
         return _packed({"anchors": values}, (values >> np.uint64(1)) % buckets, "bucket", block=block)
 
@@ -206,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         """The block's texts and its stretches around shared anchors, with their digests."""
         ids, data, starts, ends = _texts(table)
         anchors, first, last = stretches(data, starts, ends, length)
-        wanted = np.isin(anchors & ~np.uint64(1), _column(replies, "anchors", np.uint64)[0])
+        wanted = np.isin(anchors, _column(replies, "anchors", np.uint64)[0])
         anchors, first, last = anchors[wanted], first[wanted], last[wanted]
         owner = np.searchsorted(ends, first, side="right")
         return ids, data, starts, ends, anchors, first, last, owner, _digests(data, anchors, first, last)
@@ -223,7 +230,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         order = order[at]
         raw = data.tobytes()
         pieces = [raw[a:b] for a, b in zip(first[order].tolist(), last[order].tolist())]
-        anchors = anchors[order] & ~np.uint64(1)
+        anchors = anchors[order]
         return _packed({"anchors": anchors, "digests": digests[order], "owners": ids[owner[order]],
                         "sizes": (alone * (last[order] - first[order])).astype(np.int32), "pieces": pieces},
                        (anchors >> np.uint64(1)) % buckets, "bucket", block=table.column("block")[0].as_py())
