@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse.llm import exact_dedup, html_text, language, mixing, pieces, private, quality, repeats, simhash, url_filter
 
@@ -36,7 +37,8 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page's url with the rule that decides on it."""
-    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    listed = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES])
+    rules = spark.range(1).select(F.inline(listed))
     return url_filter.judge_urls(pages(spark, base_dir), rules)
 
 

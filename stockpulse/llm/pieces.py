@@ -191,6 +191,9 @@ def codec_of(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+_ARROW = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
+
+
 def _map_texts(docs: DataFrame, schema: str, convert, key: str) -> DataFrame:
     def run(batches):
         for batch in batches:
@@ -198,10 +201,11 @@ def _map_texts(docs: DataFrame, schema: str, convert, key: str) -> DataFrame:
             # Small slices keep the results of very long texts from piling up.
             for at in range(0, batch.num_rows, 256):
                 rows = [convert(t.as_py() or "") for t in texts.slice(at, 256)]
-                columns = [pa.array(c) for c in zip(*rows)]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 256), *columns], names=names)
 
-    names = [key, *[f.strip().split(" ")[0] for f in schema.split(",")]]
+    fields = [f.strip().split(" ") for f in schema.split(",")]
+    names, types = [key, *[name for name, _ in fields]], [_ARROW[kind] for _, kind in fields]
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, "text").mapInArrow(run, f"`{key}` {kind}, {schema}")
 
