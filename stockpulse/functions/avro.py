@@ -76,7 +76,11 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
 def _read_value(field: Field, buf: bytes, pos: int):
     if field.kind in ("long", "int"):
         v, pos = _read_long(buf, pos)
-        return (v * field.unit_micros if field.unit_micros != 1 else v), pos
+        v *= field.unit_micros
+        bits = 31 if field.kind == "int" and field.unit_micros == 1 else 63
+        if not -(1 << bits) <= v < 1 << bits:
+            raise ValueError(f"field {field.name} out of range")
+        return v, pos
     if field.kind == "enum":
         idx, pos = _read_long(buf, pos)
         if not 0 <= idx < len(field.symbols):

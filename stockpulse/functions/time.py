@@ -10,16 +10,21 @@ _MICROS_PER_DAY = 86_400_000_000
 _MILLIS_PER_DAY = 86_400_000
 
 
+def _days(value: Column, per_day: int) -> Column:
+    """Whole days, rounded down in integer arithmetic."""
+    return F.call_function("div", value - F.pmod(value, F.lit(per_day)), F.lit(per_day)).cast("int")
+
+
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / _MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_days(F.unix_micros(col), _MICROS_PER_DAY))
 
 
 def utc_date_of_millis(ms: str | Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
     col = F.col(ms) if isinstance(ms, str) else ms
-    return F.date_from_unix_date(F.floor(col / _MILLIS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_days(col, _MILLIS_PER_DAY))
 
 
 def utc_month(ts: str | Column) -> Column:

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from stockpulse.functions.time import utc_date
 from stockpulse.operators.stock import ON_HAND_KEY
 
 ALERT_PATH = "/alerts/low-stock"
@@ -123,3 +124,26 @@ def deliver(requests: DataFrame, sender: Sender, parallelism: int, batch_col: st
                 yield sender.send_all(pdf, batch_col)
 
     return ordered.mapInPandas(run, schema)
+
+
+MAX_ATTEMPTS = 6
+
+
+def delivery_report(posts: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per day of posting, alerts posted, retried, delivered, failed and still pending.
+
+    An alert is delivered once any attempt got an answer of 200 to 299. It has failed if another
+    answer below 500 came, which is never retried, or if all attempts are used up. Attempts count on
+    the day of their post; copies of an attempt count once, and attempts of unknown posts don't count.
+    """
+    code = F.col("status_code")
+    tried = attempts.dropDuplicates(["attempt_id"]).groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.coalesce(code.between(200, 299), F.lit(False))).alias("answered"),
+        F.max(F.coalesce((code < 500) & ~code.between(200, 299), F.lit(False))).alias("refused"))
+    n, answered, refused = (F.coalesce(c, F.lit(d)) for c, d in (("n", 0), ("answered", False), ("refused", False)))
+    failed = ~answered & (refused | (n >= MAX_ATTEMPTS))
+    total = lambda condition: F.count(F.when(condition, 1))
+    return (posts.join(tried, "post_id", "left").groupBy(utc_date("posted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("posted"), total(n > 1).alias("retried"), total(answered).alias("delivered"),
+        total(failed).alias("failed"), total(~answered & ~failed).alias("pending")))

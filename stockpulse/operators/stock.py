@@ -279,46 +279,24 @@ def dead_stock(logs: ChangeLogs, as_of: str = "2026-07-01 00:00:00", days: int =
 
 
 def transfer_candidates(on_hand_rows: DataFrame) -> DataFrame:
-    """For each alerting site and SKU, the site with the largest surplus of that SKU to move stock from.
+    """For alerting sites, stock of the same SKU to move from the site with the largest surplus.
 
-    Surplus is stock above the reorder point at sites not in alert. Only the
-    best donor per SKU is kept (largest surplus, then site code), so the
-    result has at most one row per alert and never pairs every site with every
-    other site.
+    A donor keeps more than its reorder point. Its surplus serves the neediest site first (then by
+    site code), each with just enough to end its alert, until nothing is left; so no unit is promised
+    twice and every row moves something.
     """
     per_site = (on_hand_rows.groupBy("warehouse_code", "sku")
                 .agg(F.sum("on_hand").alias("on_hand"), F.max("min_stock").alias("min_stock")))
     alerts = per_site.filter(S.is_low()).select(
         F.col("warehouse_code").alias("to_warehouse_code"), "sku", S.shortfall().alias("shortfall"))
-    surplus = (per_site.filter(F.col("on_hand") > F.col("min_stock"))
-               .select("sku", "warehouse_code", (F.col("on_hand") - F.col("min_stock")).alias("surplus")))
+    surplus = (per_site.filter(F.col("on_hand") > F.col("min_stock") + 1)
+               .select("sku", "warehouse_code", (F.col("on_hand") - F.col("min_stock") - 1).alias("surplus")))
     best = (surplus.groupBy("sku")
             .agg(F.max(F.struct(F.col("surplus"), F.col("warehouse_code"))).alias("b"))
             .select("sku", F.col("b.warehouse_code").alias("from_warehouse_code"), F.col("b.surplus").alias("surplus")))
+    before = (Window.partitionBy("sku").orderBy(F.col("shortfall").desc(), "to_warehouse_code")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    left = F.col("surplus") - F.coalesce(F.sum(F.col("shortfall") + 1).over(before), F.lit(0))
     return (alerts.join(best, "sku", "inner")
-            .select("sku", "to_warehouse_code", "shortfall", "from_warehouse_code", "surplus",
-                    F.least(F.col("shortfall"), F.col("surplus")).alias("transfer_qty")))
-
-
-def operator_activity(logs: ChangeLogs) -> DataFrame:
-    """Movements, units received and shipped, and corrections per operator and UTC day."""
-    moves = current_movements(logs, ["type", "qty", "user_id", "created_at"])
-    q = S.signed_qty()
-    return (moves.filter(F.col("created_at").isNotNull())
-            .groupBy("user_id", utc_date("created_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("movements"),
-                 F.coalesce(F.sum(F.when(F.col("type") == "in", q)), F.lit(0)).cast("long").alias("received_units"),
-                 F.coalesce(F.sum(F.when(F.col("type") == "out", -q)), F.lit(0)).cast("long").alias("shipped_units"),
-                 F.count(F.when(F.col("type") == "adjust", F.lit(1))).alias("adjustments"),
-                 F.coalesce(F.sum(F.when(F.col("type") == "adjust", F.abs(q))), F.lit(0)).cast("long")
-                 .alias("adjusted_units")))
-
-
-def on_hand_report(on_hand_rows: DataFrame) -> DataFrame:
-    """On-hand rows in report order: site, then SKU."""
-    return on_hand_rows.orderBy("warehouse_code", "sku")
-
-
-def alert_report(alerts: DataFrame) -> DataFrame:
-    """Alerts in report order: grade name (alphabetical, so CRITICAL, STOCKOUT, WARNING), then site."""
-    return alerts.orderBy("severity", "warehouse_code", "sku")
+            .withColumn("transfer_qty", F.least(F.col("shortfall") + 1, left)).filter(F.col("transfer_qty") > 0)
+            .select("sku", "to_warehouse_code", "shortfall", "from_warehouse_code", "surplus", "transfer_qty"))

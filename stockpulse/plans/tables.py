@@ -8,10 +8,11 @@ from stockpulse.operators import changes as C
 from stockpulse.operators import delivery as D
 from stockpulse.operators import stock as S
 from stockpulse.operators import timeline as TL
-from stockpulse.session import new_work_dir
+from stockpulse.session import materialize, new_work_dir
 from stockpulse.sinks.versioned import Versions
+from stockpulse.sources.capture import snapshot_offset
 from stockpulse.sources.schemas import ROW_COLUMNS
-from stockpulse.sources.tables import ChangeLogs
+from stockpulse.sources.tables import ChangeLogs, read_table
 from stockpulse.streaming.topics import ChangeStore, ingest_report, read_topics
 
 OUTPUT_BUCKETS = 6
@@ -41,9 +42,10 @@ def rebuild_inventory_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def compact_change_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest change per table and key with delete markers, written as one snapshot per table."""
     logs = ChangeLogs.load(spark, base_dir)
-    path = new_work_dir(spark, "compacted-changes")
-    C.compact_change_store(logs.by_table()).write.mode("overwrite").partitionBy("source_table").parquet(path)
-    return spark.read.parquet(path).select("source_table", "id", "_offset", "op", "deleted")
+    # The snapshots hold whole rows, so current tables can be rebuilt from them alone.
+    compacted = {name: materialize(C.latest_per_key(changes), f"compacted-changes/{name}")
+                 for name, changes in logs.by_table().items()}
+    return C.compact_change_store(compacted)
 
 
 def alert_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,10 +54,11 @@ def alert_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_current_tables(spark: SparkSession, base_dir: str, snapshot_ms: int = 1768435200000) -> DataFrame:
-    """Initial capture of the current product table: one snapshot change per row."""
+    """Initial capture of the current product table: one snapshot change per row, written before it is returned."""
     logs = ChangeLogs.load(spark, base_dir)
     cols = [c for c, _ in ROW_COLUMNS["product_changes"]]
-    return C.snapshot_changes(C.current_rows(logs.products), cols, snapshot_ms)
+    snapshot = C.snapshot_changes(C.current_rows(logs.products), cols, snapshot_ms)
+    return materialize(snapshot.withColumn("_offset", snapshot_offset()), "snapshots/product_changes").drop("_offset")
 
 
 def ingest(spark: SparkSession, source_folder: str, state_root: str, per_table_folders: bool = False,
@@ -74,3 +77,8 @@ def ingest_change_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct change record with its validation result, as appended to the change store."""
     store = ingest(spark, base_dir, new_work_dir(spark, "change-store"))
     return ingest_report(store.all_records())
+
+
+def alert_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, how many alerts were posted, retried, delivered, failed and are pending."""
+    return D.delivery_report(read_table(spark, base_dir, "alert_posts"), read_table(spark, base_dir, "delivery_attempts"))

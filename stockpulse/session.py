@@ -62,7 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     path = f"{shared_dir(spark)}/stockpulse/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
+    if spark.sparkContext.master.startswith("local") and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
 

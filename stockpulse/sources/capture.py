@@ -9,19 +9,24 @@ Spark install.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockpulse.operators import wire as W
 from stockpulse.sources.schemas import ROW_COLUMNS, SCHEMAS
 
 
+def snapshot_offset() -> Column:
+    """An offset for a snapshot row: distinct for each id, and below every topic offset."""
+    return F.col("id").cast("long") - F.lit(1 << 62)
+
+
 def snapshot_from_jdbc(spark: SparkSession, url: str, source_table: str, change_table: str, snapshot_ms: int,
                        num_partitions: int, properties: dict | None = None) -> DataFrame:
     """Initial capture of one table as flat snapshot changes, read in ``num_partitions`` id ranges.
 
     The id bounds come from one small query; rows outside them cannot exist,
-    so every row is read exactly once. ``_offset`` is left null: a snapshot has
-    no topic position and sorts before every later change of the same key.
+    so every row is read exactly once. A snapshot has no topic position; its rows get
+    distinct offsets far below zero, so they sort before every later change.
     """
     props = dict(properties or {})
     bounds = (spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {source_table}) b", properties=props)
@@ -34,7 +39,7 @@ def snapshot_from_jdbc(spark: SparkSession, url: str, source_table: str, change_
     typed = [F.col(c).cast(SCHEMAS[change_table][c].dataType).alias(c) for c in columns]
     return rows.select(*typed, F.lit("false").alias("__deleted"), F.lit("r").alias("__op"),
                        F.lit(snapshot_ms).cast("long").alias("__source_ts_ms"),
-                       F.lit(None).cast("long").alias("_offset"))
+                       snapshot_offset().alias("_offset"))
 
 
 def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",

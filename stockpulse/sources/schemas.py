@@ -46,6 +46,11 @@ SCHEMAS["wire_records"] = _struct(
 SCHEMAS["schema_registry"] = _struct(
     ("schema_id", _L), ("subject", _S), ("version", _I), ("schema_json", _S), ("registered_at", _TS))
 
+SCHEMAS["alert_posts"] = _struct(("post_id", _L), ("warehouse_code", _S), ("sku", _S), ("posted_at", _TS))
+
+SCHEMAS["delivery_attempts"] = _struct(
+    ("attempt_id", _L), ("post_id", _L), ("attempted_at", _TS), ("status_code", _I), ("error", _S))
+
 # Columns the source declares NOT NULL, per change table (besides the id).
 REQUIRED_COLUMNS = {
     "warehouse_changes": ["code", "name"],
