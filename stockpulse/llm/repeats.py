@@ -90,10 +90,12 @@ def equal_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 
     Suffixes are sorted by doubling, deep enough for ``length``. Then the intervals of rows that
     share a prefix are expanded on the Burrows-Wheeler transform: a row's interval, extended
-    backward by the row's preceding byte, gives the intervals one byte longer. So common prefixes
-    of 0, 1, 2, ... bytes come to light in turn, and the search stops at ``length``.
+    backward by the row's preceding byte, gives the intervals one byte longer. Prefixes of up to
+    eight bytes are compared as one number; from there on common prefixes of 9, 10, 11, ... bytes
+    come to light in turn, and the search stops at ``length``.
     """
-    rank_of, depth = _eight(data), 8
+    eight = _eight(data)
+    rank_of, depth = eight, 8
     while True:
         order = np.argsort(rank_of)
         ordered = rank_of[order]
@@ -104,16 +106,15 @@ def equal_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         ahead = np.concatenate((rank[depth:] + np.uint64(1), np.zeros(min(depth, len(data)), np.uint64)))
         rank_of, depth = (rank << np.uint64(32)) | ahead, depth * 2
     transform = data[order - 1]
-    extended = np.argsort(transform, kind="stable").astype(np.int32)
-    head = data[order]
+    extended = np.argsort(transform, kind="stable")
+    known = min(length, 8)
+    head = eight[order] >> np.uint64(64 - 8 * known)
     starts = np.concatenate(([True], head[1:] != head[:-1]))
-    for _ in range(1, length):
-        interval = np.cumsum(starts, dtype=np.int32)[extended]
-        longer = starts.copy()
-        longer[1:] |= interval[1:] != interval[:-1]
-        if np.array_equal(longer, starts):
-            break
-        starts = longer
+    interval, moved = np.empty(len(data), np.int32), np.empty(len(data), np.int32)
+    for _ in range(known, length):
+        np.cumsum(starts, dtype=np.int32, out=interval)
+        np.take(interval, extended, out=moved, mode="clip")
+        starts[1:] |= moved[1:] != moved[:-1]
     return order, starts
 
 
