@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from stockpulse.functions.changes import is_delete, ms_to_timestamp, op_code, op_label
 from stockpulse.operators.running import adjacent_rows, running_aggregate
@@ -20,9 +21,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "_
     Written as an aggregate rather than a window so partial aggregation folds
     repeated copies of a hot key before the shuffle. Rows that tie on
     ``order`` are copies of one record, so any of them may win.
+
+    Columns of fixed width are taken one by one, which Spark aggregates in a hash table. Text
+    would make it sort, so a row with text is packed and taken whole.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
+    if not any(isinstance(df.schema[c].dataType, (StringType, BinaryType)) for c in rest):
+        return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in rest])
     packed = F.max_by(F.struct(*rest), F.col(order)).alias("_latest")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
 
@@ -35,10 +41,9 @@ def current_rows(changes: DataFrame, columns: Sequence[str] | None = None,
     the result has ``id`` first, then the columns, then ``_offset`` if asked.
     """
     wanted = [c for c in (columns or [c for c in changes.columns if c not in META]) if c != "id"]
-    trimmed = changes.select("id", *wanted, "__op", "__deleted", "_offset")
+    trimmed = changes.select("id", *wanted, is_delete().alias("_gone"), "_offset")
     latest = latest_per_key(trimmed, ["id"], "_offset")
-    out = latest.filter(~is_delete()).select("id", *wanted, *(["_offset"] if keep_offset else []))
-    return out
+    return latest.filter(~F.col("_gone")).select("id", *wanted, *(["_offset"] if keep_offset else []))
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -168,9 +173,3 @@ def snapshot_changes(table: DataFrame, row_columns: Sequence[str], snapshot_ms:
     """One snapshot change ('r') per row of a table, as a connector's initial capture."""
     return table.select(*row_columns, F.lit("false").alias("__deleted"), F.lit("r").alias("__op"),
                         F.lit(snapshot_ms).cast("long").alias("__source_ts_ms"))
-
-
-def versions_as_of(changes: DataFrame, columns: Sequence[str], as_of_ms: Column | int) -> DataFrame:
-    """Table as it stood at a commit time: changes committed at or before it, latest wins."""
-    cutoff = as_of_ms if not isinstance(as_of_ms, int) else F.lit(as_of_ms)
-    return current_rows(changes.filter(F.col("__source_ts_ms") <= cutoff), columns)

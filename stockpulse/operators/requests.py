@@ -9,6 +9,7 @@ from stockpulse.functions import stock as S
 from stockpulse.operators.changes import current_rows
 from stockpulse.operators.stock import (ON_HAND_KEY, bin_balance, current_movements, low_stock_alerts,
                                         on_hand_from_balance, place)
+from stockpulse.sources.schemas import SCHEMAS
 from stockpulse.sources.tables import ChangeLogs
 
 RESOLVED_COLUMNS = ["request_id", "product_id", "location_id", "type", "qty", "reference_no", "user_id", "created_at"]
@@ -59,9 +60,24 @@ def resolve_movements(lines: DataFrame, logs: ChangeLogs) -> DataFrame:
                     F.col("requested_by").alias("user_id"), F.col("requested_at").alias("created_at")))
 
 
+def booked_changes(resolved: DataFrame) -> DataFrame:
+    """Resolved lines as inserts of the movement ledger.
+
+    The source numbers its movements and offsets upward from zero; a booked line takes the negative
+    of its request's number for both. So lines never clash with captured rows, and a line that is
+    booked twice is the same change read twice.
+    """
+    number = -1 - F.col("request_id")
+    filled = {"id": number, "_offset": number, "__op": F.lit("c"), "__deleted": F.lit("false"),
+              "__source_ts_ms": F.unix_millis("created_at")}
+    return resolved.select(*[
+        filled.get(f.name, F.col(f.name) if f.name in RESOLVED_COLUMNS else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS["movement_changes"]])
+
+
 def append_to_ledger(resolved: DataFrame, ledger_path: str) -> None:
     """Append resolved lines as new ledger rows; existing rows are never rewritten."""
-    resolved.write.mode("append").parquet(ledger_path)
+    booked_changes(resolved).write.mode("append").parquet(ledger_path)
 
 
 def unresolved_requests(lines: DataFrame, logs: ChangeLogs) -> DataFrame:

@@ -11,7 +11,7 @@ from stockpulse.operators import changes as C
 from stockpulse.operators import requests as R
 from stockpulse.operators import stock as S
 from stockpulse.operators import timeline as TL
-from stockpulse.session import new_work_dir
+from stockpulse.session import materialize, new_work_dir
 from stockpulse.sources.tables import ChangeLogs, read_table
 
 
@@ -19,9 +19,13 @@ def _logs(spark: SparkSession, base_dir: str) -> ChangeLogs:
     return ChangeLogs.load(spark, base_dir)
 
 
-def on_hand(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running stock per site and SKU with names, unit, reorder point and last movement time."""
-    return S.on_hand(_logs(spark, base_dir))
+def on_hand(spark: SparkSession, base_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Running stock per site and SKU with names, unit, reorder point and last movement time.
+
+    With ``ledger_path``, movements that :func:`resolve_movements` booked there count too.
+    """
+    logs = _logs(spark, base_dir)
+    return S.on_hand(logs.with_booked(ledger_path) if ledger_path else logs)
 
 
 def low_stock_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,12 +163,14 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "movement_requests")
 
 
-def resolve_movements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Proposed movement lines resolved to ledger rows and appended to a booked-movements table."""
-    resolved = R.resolve_movements(_requests(spark, base_dir), _logs(spark, base_dir))
-    path = new_work_dir(spark, "booked-movements")
-    R.append_to_ledger(resolved, path)
-    return spark.read.parquet(path).select(*R.RESOLVED_COLUMNS)
+def resolve_movements(spark: SparkSession, base_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Proposed movement lines resolved to ledger rows and appended to the ledger in ``ledger_path``.
+
+    Without a path a new ledger is begun in the shared folder. :func:`on_hand` reads it.
+    """
+    resolved = materialize(R.resolve_movements(_requests(spark, base_dir), _logs(spark, base_dir)), "resolved-movements")
+    R.append_to_ledger(resolved, ledger_path or new_work_dir(spark, "booked-movements"))
+    return resolved
 
 
 def unresolved_requests(spark: SparkSession, base_dir: str) -> DataFrame:

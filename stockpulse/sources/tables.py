@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,11 @@ class ChangeLogs:
             movements=read_table(spark, base_dir, "movement_changes"),
         )
 
+    def with_booked(self, ledger_path: str) -> "ChangeLogs":
+        """The same logs, with the movements booked in a ledger folder among the captured ones."""
+        booked = self.movements.sparkSession.read.schema(SCHEMAS["movement_changes"]).parquet(ledger_path)
+        return replace(self, movements=self.movements.unionByName(booked))
+
     def by_table(self) -> dict[str, DataFrame]:
         return {
             "warehouse_changes": self.sites,

@@ -75,6 +75,23 @@ def test_snapshot_then_later_changes_give_the_current_table(spark, seed_dir):
         (1, "Renamed"), (3, "Hydraulic Oil HD40 20L"), (4, "n")]
 
 
+def test_booked_lines_change_stock_once(spark, seed_dir):
+    folder = tempfile.mkdtemp(prefix="booking-")
+    for table, df in G.seed_logs(spark).by_table().items():
+        df.coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+    # Made-up lines: a shipment that resolves, and one of an unknown product.
+    line = {"batch_ref": "B", "site_code": "BPN", "bin_code": None, "type": "out", "qty": -7, "reference_no": "R",
+            "requested_by": 1, "requested_at": G.STAMP}
+    lines = [{**line, "request_id": 0, "sku": FILTER}, {**line, "request_id": 1, "sku": "NONE"}]
+    schema = SCHEMAS["movement_requests"]
+    spark.createDataFrame([tuple(x.get(c) for c in schema.names) for x in lines], schema).write.parquet(
+        f"{folder}/movement_requests.parquet")
+    for _ in range(2):
+        assert [r.request_id for r in inventory.resolve_movements(spark, folder, f"{folder}/ledger").collect()] == [0]
+        stock = inventory.on_hand(spark, folder, f"{folder}/ledger")
+        assert {r.warehouse_code: r.on_hand for r in stock.collect()} == {"BPN": 5, "JKT": 380, "KDI": 0, "SFF": 25}
+
+
 def test_a_donors_surplus_is_shared_and_ends_alerts(spark):
     rows = [("A", 100, 40), ("B", 10, 40), ("C", 0, 20), ("D", 39, 40)]
     on_hand = spark.createDataFrame([(w, "X", h, m) for w, h, m in rows], "warehouse_code string, sku string, on_hand long, min_stock int")
