@@ -6,6 +6,10 @@ Equal windows have equal anchors, wherever they stand. Anchors that one document
 aside; around the others, the stretch of windows an anchor owns is sent to the anchor's bucket.
 There the distinct stretches form one string, whose transform is expanded to find equal windows.
 
+A short common line gives its anchor a different stretch in every document. Such a crowded anchor is
+not brought together: each of its windows travels alone under a hash of all its bytes, which spreads
+them over the buckets, and equal windows still meet.
+
 Texts are handled in blocks of bounded size. A block sends an anchor or a stretch once, however many
 of its documents hold it, and gets one answer. So a passage found in every third document costs a
 bucket one entry per block and not one per document.
@@ -26,6 +30,8 @@ ANCHOR_BYTES = 16
 BLOCK_BYTES = 4 << 20
 # Distinct stretches that go through one transform.
 PORTION_BYTES = 128 << 10
+# Distinct stretches from which on an anchor is crowded; together they have up to 84 times as many bytes.
+CROWDED = 32 << 10
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # Anchors travel as six bytes. Should two fall together, their stretches are compared in vain.
@@ -85,6 +91,27 @@ def _digests(data: np.ndarray, anchors: np.ndarray, first: np.ndarray, last: np.
     return _mix((sums[last] - sums[first]) * back[first] + _mix(anchors) + (last - first).astype(np.uint64))
 
 
+def count_distinct(data: np.ndarray, first: np.ndarray, last: np.ndarray, cuts: np.ndarray, exact_from: int = 16) -> np.ndarray:
+    """How many distinct stretches each group has; groups start at ``cuts``. Small groups count copies too."""
+    count = np.diff(np.append(cuts, len(first))).astype(np.int32)
+    large = np.flatnonzero(count >= exact_from)
+    raw = data.tobytes() if len(large) else b""
+    for i, at in zip(large.tolist(), cuts[large].tolist()):
+        part = slice(at, at + int(count[i]))
+        count[i] = len({raw[a:b] for a, b in zip(first[part].tolist(), last[part].tolist())})
+    return count
+
+
+def single_windows(data: np.ndarray, first: np.ndarray, last: np.ndarray, length: int):
+    """Each window of the stretches alone: a hash of its bytes with the lowest bit set, its start and end."""
+    count = last - first - length + 1
+    at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    eight, key = _eight(data), np.full(len(at), _ODD)
+    for step in [*range(0, length - 8, 8), length - 8]:
+        key = _mix(key + eight[at + step])
+    return (key & _ANCHOR_BITS) | np.uint64(1), at, at + length
+
+
 def equal_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in suffix order, and for each whether it starts a new group of equal windows.
 
@@ -170,14 +197,16 @@ def _column(table: pa.Table, name: str, kind) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
 
 
-def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES,
+                   crowded: int = CROWDED) -> DataFrame:
     """Texts without the bytes that a document with a smaller ``doc_id`` has too.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts in a document with a
     smaller id. Strings are judged on the input, and never reach across documents. Returns for each
     row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256``, and
     ``removed``, the runs as [start, end) byte offsets. Null texts count as empty; a null id is
-    larger than all others; rows with the same id do not remove each other's text.
+    larger than all others; rows with the same id do not remove each other's text. Anchors with more
+    than ``crowded`` distinct stretches are compared window by window; the result is the same.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
@@ -186,7 +215,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
 
     def anchors_of(table: pa.Table) -> pa.Table:
         ids, data, starts, ends = _texts(table)
-        anchors, first, _ = stretches(data, starts, ends, length)
+        anchors, first, last_byte = stretches(data, starts, ends, length)
         owner = ids[np.searchsorted(ends, first, side="right")]
         order = np.lexsort((owner, anchors))
         anchors, owner = anchors[order], owner[order]
@@ -195,8 +224,9 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         last = np.append(at[1:], len(anchors)) - 1
         shared = (owner[at] != owner[last]).astype(np.uint64) if len(at) else np.empty(0, np.uint64)
         values = anchors[at] | shared
+        counts = count_distinct(data, first[order], last_byte[order], at)
         block = table.column("block")[0].as_py()
-        return _packed({"anchors": values}, (values >> np.uint64(1)) % buckets, "bucket", block=block)
+        return _packed({"anchors": values, "counts": counts}, (values >> np.uint64(1)) % buckets, "bucket", block=block)
 
     def shared_anchors(table: pa.Table) -> pa.Table:
         values, row = _column(table, "anchors", np.uint64)
@@ -206,6 +236,9 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         at = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
         sizes = np.diff(np.append(at, len(values)))
         repeated = (sizes > 1) | (np.maximum.reduceat(values[order] & np.uint64(1), at) > 0)
+        full = np.add.reduceat(_column(table, "counts", np.int32)[0][order].astype(np.int64), at) > crowded
+        # The lowest bit now says that the anchor is crowded.
+        plain[order] |= np.repeat(full, sizes).astype(np.uint64)
         kept = order[np.repeat(repeated, sizes)]
         blocks_of = table.column("block").to_numpy()
         return _packed({"anchors": plain[kept]}, blocks_of[row[kept]], "block").select(["block", "anchors"])
@@ -214,8 +247,15 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         """The block's texts and its stretches around shared anchors, with their digests."""
         ids, data, starts, ends = _texts(table)
         anchors, first, last = stretches(data, starts, ends, length)
-        wanted = np.isin(anchors, _column(replies, "anchors", np.uint64)[0])
-        anchors, first, last = anchors[wanted], first[wanted], last[wanted]
+        told = _column(replies, "anchors", np.uint64)[0]
+        full = (told & np.uint64(1)).astype(bool)
+        wanted = np.isin(anchors, told[~full])
+        if full.any():
+            split = np.isin(anchors, told[full] & ~np.uint64(1))
+            alone = single_windows(data, first[split], last[split], length)
+            anchors, first, last = (np.concatenate((x[wanted], y)) for x, y in zip((anchors, first, last), alone))
+        else:
+            anchors, first, last = anchors[wanted], first[wanted], last[wanted]
         owner = np.searchsorted(ends, first, side="right")
         return ids, data, starts, ends, anchors, first, last, owner, _digests(data, anchors, first, last)
 
@@ -230,8 +270,10 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         alone = np.where(np.diff(np.append(at, len(order))) == 1, -1, 1)
         order = order[at]
         raw = data.tobytes()
-        pieces = [raw[a:b] for a, b in zip(first[order].tolist(), last[order].tolist())]
         anchors = anchors[order]
+        # Single windows are told apart by their hashes and need no text.
+        text_end = np.where(anchors & np.uint64(1), first[order], last[order])
+        pieces = [raw[a:b] for a, b in zip(first[order].tolist(), text_end.tolist())]
         return _packed({"anchors": anchors, "digests": digests[order], "owners": ids[owner[order]],
                         "sizes": (alone * (last[order] - first[order])).astype(np.int32), "pieces": pieces},
                        (anchors >> np.uint64(1)) % buckets, "bucket", block=table.column("block")[0].as_py())
@@ -241,9 +283,10 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         digests, owners = _column(table, "digests", np.uint64)[0], _column(table, "owners", np.int64)[0]
         sizes = _column(table, "sizes", np.int32)[0].astype(np.int64)
         single, sizes = sizes < 0, np.abs(sizes)
-        ends = np.cumsum(sizes)
+        held = np.where(anchors & np.uint64(1), 0, sizes)
+        ends = np.cumsum(held)
         raw = b"".join(pa.decompress(x.as_py(), int(n), "zstd", asbytes=True) for x, n in
-                       zip(table.column("pieces"), np.bincount(row, sizes, table.num_rows)))
+                       zip(table.column("pieces"), np.bincount(row, held, table.num_rows)) if n)
         # Equal stretches fold into one, with the least document that holds it.
         order = np.lexsort((owners, digests, anchors))
         fresh = np.concatenate(([True], (digests[order][1:] != digests[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])))
@@ -253,6 +296,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
         # An anchor with a single stretch has nothing to be compared with.
         own = anchors[one]
         alone = np.concatenate(([True], own[1:] != own[:-1])) & np.concatenate((own[1:] != own[:-1], [True]))
+        alone |= (own & np.uint64(1)).astype(bool)
         answers = [None] * len(one)
         several = np.flatnonzero(~alone)
         # Different anchors never share a window, so they are taken in portions that fit a CPU's cache.
@@ -318,7 +362,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, block_bytes: int =
               "kept_sha256": pa.string(), "removed": pa.list_(pa.list_(pa.int64()))}
     # The same grouped texts feed three steps; Spark shuffles them once and reads them again.
     texts = blocked.groupBy("block")
-    asked = texts.applyInArrow(anchors_of, "bucket long, block long, anchors binary")
+    asked = texts.applyInArrow(anchors_of, "bucket long, block long, anchors binary, counts binary")
     shared = asked.groupBy("bucket").applyInArrow(shared_anchors, "block long, anchors binary")
     sent = texts.cogroup(shared.groupBy("block")).applyInArrow(
         send_stretches, "bucket long, block long, anchors binary, digests binary, owners binary, sizes binary, pieces binary")
