@@ -279,27 +279,35 @@ def dead_stock(logs: ChangeLogs, as_of: str = "2026-07-01 00:00:00", days: int =
 
 
 def transfer_candidates(on_hand_rows: DataFrame) -> DataFrame:
-    """For alerting sites, stock of the same SKU to move from the site with the largest surplus.
+    """For alerting sites, stock of the same SKU to move from sites that can spare it.
 
-    A donor keeps more than its reorder point. Its surplus serves the neediest site first (then by
-    site code), each with just enough to end its alert, until nothing is left; so no unit is promised
-    twice and every row moves something.
+    A donor keeps more than its reorder point. The neediest site is served first (then by site code)
+    from the largest surplus, each with just enough to end its alert, until no donor has anything left.
+    A site may draw on several donors, with a row for each; no unit is promised twice.
     """
-    per_site = (on_hand_rows.groupBy("warehouse_code", "sku")
+    per_site = (on_hand_rows.filter(F.col("sku").isNotNull()).groupBy("warehouse_code", "sku")
                 .agg(F.sum("on_hand").alias("on_hand"), F.max("min_stock").alias("min_stock")))
-    alerts = per_site.filter(S.is_low()).select(
-        F.col("warehouse_code").alias("to_warehouse_code"), "sku", S.shortfall().alias("shortfall"))
-    surplus = (per_site.filter(F.col("on_hand") > F.col("min_stock") + 1)
-               .select("sku", "warehouse_code", (F.col("on_hand") - F.col("min_stock") - 1).alias("surplus")))
-    best = (surplus.groupBy("sku")
-            .agg(F.max(F.struct(F.col("surplus"), F.col("warehouse_code"))).alias("b"))
-            .select("sku", F.col("b.warehouse_code").alias("from_warehouse_code"), F.col("b.surplus").alias("surplus")))
-    before = (Window.partitionBy("sku").orderBy(F.col("shortfall").desc(), "to_warehouse_code")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    left = F.col("surplus") - F.coalesce(F.sum(F.col("shortfall") + 1).over(before), F.lit(0))
-    return (alerts.join(best, "sku", "inner")
-            .withColumn("transfer_qty", F.least(F.col("shortfall") + 1, left)).filter(F.col("transfer_qty") > 0)
-            .select("sku", "to_warehouse_code", "shortfall", "from_warehouse_code", "surplus", "transfer_qty"))
+    site = F.col("warehouse_code")
+    alerts = per_site.filter(S.is_low()).select("sku", site, S.shortfall().alias("amount"), (S.shortfall() + 1).alias("units"))
+    spare = F.col("on_hand") - F.col("min_stock") - 1
+    surplus = per_site.filter(spare > 0).select("sku", site, spare.alias("amount"), spare.alias("units"))
+
+    def laid_out(rows: DataFrame, name: str, *order) -> DataFrame:
+        """Each site's units as a stretch of one line per SKU, from ``at`` to ``end``."""
+        so_far = Window.partitionBy("sku").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        end = F.sum("units").over(so_far)
+        return rows.select("sku", (end - F.col("units")).alias("at"), F.struct(site, "amount", end.alias("end")).alias(name))
+
+    needs = laid_out(alerts, "need", F.desc("amount"), site)
+    donors = laid_out(surplus, "donor", F.desc("amount"), F.desc("warehouse_code"))
+    # Where a stretch starts, the latest need and donor overlap up to the nearer of their ends.
+    until = Window.partitionBy("sku").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (needs.unionByName(donors, allowMissingColumns=True)
+            .select("sku", "at", *[F.last(c, ignorenulls=True).over(until).alias(c) for c in ("need", "donor")])
+            .filter(F.col("need").isNotNull() & F.col("donor").isNotNull())
+            .withColumn("transfer_qty", F.least("need.end", "donor.end") - F.col("at")).filter(F.col("transfer_qty") > 0)
+            .select("sku", F.col("need.warehouse_code").alias("to_warehouse_code"), F.col("need.amount").alias("shortfall"),
+                    F.col("donor.warehouse_code").alias("from_warehouse_code"), F.col("donor.amount").alias("surplus"), "transfer_qty"))
 
 
 def operator_activity(logs: ChangeLogs) -> DataFrame:

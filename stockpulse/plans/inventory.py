@@ -244,7 +244,7 @@ def dead_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transfer_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per alerting site and SKU, the site with most surplus to transfer from."""
+    """Per alerting site and SKU, the sites with surplus to transfer from."""
     return S.transfer_candidates(S.on_hand(_logs(spark, base_dir)))
 
 

@@ -101,6 +101,15 @@ def test_a_donors_surplus_is_shared_and_ends_alerts(spark):
     assert sorted((r.to_warehouse_code, r.transfer_qty) for r in S.transfer_candidates(less).collect()) == [("B", 31), ("C", 9)]
 
 
+def test_every_donor_of_a_sku_gives_what_is_needed(spark):
+    rows = [("A", "X", 81, 40), ("B", "X", 10, 40), ("C", "X", 0, 20), ("E", "X", 50, 10), ("F", "X", 60, 59),
+            ("A", "Y", 5, 1), ("B", "Y", 0, 2), ("C", "Y", 0, 9), ("A", None, 90, 1), ("B", None, 0, 9)]
+    on_hand = spark.createDataFrame(rows, "warehouse_code string, sku string, on_hand long, min_stock int")
+    # X: 40 and 39 units to spare for needs of 31 and 21. Y: 3 units for needs of 10 and 3.
+    assert sorted(tuple(r) for r in S.transfer_candidates(on_hand).collect()) == [
+        ("X", "B", 30, "A", 40, 31), ("X", "C", 20, "A", 40, 9), ("X", "C", 20, "E", 39, 12), ("Y", "C", 9, "A", 3, 3)]
+
+
 def test_base64_with_a_line_feed_is_invalid(spark):
     rows = spark.createDataFrame([("AAAA",), ("AAAA\n",), (" AAAA",), ("AAA=",)], "value_b64 string")
     assert [r[0] for r in rows.select(wire.strict_base64_ok()).collect()] == [True, False, False, True]
