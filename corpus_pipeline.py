@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document in the mix."""
+    """Token ids of every document in the mix, and the digest of the text they decode to."""
     return pieces.encode_documents(docs, pieces.read_model())
 
 

@@ -213,13 +213,15 @@ def _map_texts(docs: DataFrame, schema: str, convert, key: str) -> DataFrame:
 def encode_documents(docs: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
     """``key``, ``ids`` (without begin or end ids) and ``n_tokens`` of each text; null counts as empty.
 
+    The ids are decoded in the same pass; ``decoded_sha256`` is the digest of the text they give.
     Rows stay where they are: no shuffle, and empty input gives an empty result.
     """
     def convert(text):
-        ids = codec_of(model).encode(text)
-        return ids, len(ids)
+        codec = codec_of(model)
+        ids = codec.encode(text)
+        return ids, len(ids), hashlib.sha256(codec.decode(ids).encode()).hexdigest()
 
-    return _map_texts(docs, "ids array<int>, n_tokens long", convert, key)
+    return _map_texts(docs, "ids array<int>, n_tokens long, decoded_sha256 string", convert, key)
 
 
 def token_digests(docs: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
