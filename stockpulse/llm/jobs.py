@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import exact_dedup, html_text, language, mixing, pieces, private, quality, repeats, simhash, url_filter
+from stockpulse.llm import (embedding_links, exact_dedup, fill_middle, html_text, language, mixing, pieces, private, quality,
+                            repeats, resampling, simhash, url_filter)
 
 # The longest rule that fits a url decides.
 URL_RULES = [
@@ -75,3 +76,18 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's language as its words tell it."""
     return language.identify_languages(documents(spark, base_dir))
+
+
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates under its label, and their group."""
+    return embedding_links.near_duplicates(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle example: its form, its cuts and its digests."""
+    return fill_middle.example_digests(documents(spark, base_dir))
+
+
+def benchmark_like(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's score for being like the benchmark texts, and its rank if it is drawn."""
+    return resampling.score_documents(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
