@@ -169,7 +169,7 @@ def unwrap_envelopes(envelopes: DataFrame, row_columns: Sequence[str]) -> DataFr
                     *([F.col("_offset")] if "_offset" in envelopes.columns else [])))
 
 
-def snapshot_changes(table: DataFrame, row_columns: Sequence[str], snapshot_ms: int) -> DataFrame:
+def snapshot_changes(table: DataFrame, row_columns: Sequence[str], snapshot_ms: int | None) -> DataFrame:
     """One snapshot change ('r') per row of a table, as a connector's initial capture."""
     return table.select(*row_columns, F.lit("false").alias("__deleted"), F.lit("r").alias("__op"),
                         F.lit(snapshot_ms).cast("long").alias("__source_ts_ms"))
