@@ -147,3 +147,14 @@ def delivery_report(posts: DataFrame, attempts: DataFrame) -> DataFrame:
     return (posts.join(tried, "post_id", "left").groupBy(utc_date("posted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("posted"), total(n > 1).alias("retried"), total(answered).alias("delivered"),
         total(failed).alias("failed"), total(~answered & ~failed).alias("pending")))
+
+
+def alerts_to_resend(alerts: DataFrame, posts: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Alerts in force whose last post no attempt delivered, with that post.
+
+    Refused, unanswered and never attempted posts are all undelivered. An alert never posted is left out.
+    """
+    last = posts.groupBy("warehouse_code", "sku").agg(F.max(F.struct("posted_at", "post_id")).getField("post_id").alias("last_post_id"))
+    delivered = attempts.where(F.col("status_code").between(200, 299)).select(F.col("post_id").alias("last_post_id"))
+    return (alerts.join(last, ["warehouse_code", "sku"]).join(delivered, "last_post_id", "left_anti")
+            .select(*alerts.columns, "last_post_id"))

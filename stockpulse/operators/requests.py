@@ -80,6 +80,27 @@ def append_to_ledger(resolved: DataFrame, ledger_path: str) -> None:
     booked_changes(resolved).write.mode("append").parquet(ledger_path)
 
 
+def book_once(resolved: DataFrame, ledger_path: str) -> None:
+    """Append the resolved lines that the ledger doesn't hold yet; a line's first booking stands."""
+    spark = resolved.sparkSession
+    lines = booked_changes(resolved)
+    # An empty append makes the folder, so that a new ledger reads like any other.
+    lines.limit(0).write.mode("append").parquet(ledger_path)
+    booked = spark.read.schema(SCHEMAS["movement_changes"]).parquet(ledger_path).select("id")
+    lines.join(booked, "id", "left_anti").write.mode("append").parquet(ledger_path)
+
+
+def on_hand_with_bookings(logs: ChangeLogs, ledger_path: str) -> DataFrame:
+    """On-hand over the captured movements and those booked in a ledger folder, with how many of a row are booked."""
+    moves = current_movements(logs.with_booked(ledger_path), ["product_id", "location_id", "qty", "created_at"])
+    booked = (moves.where(F.col("id") < 0).groupBy("location_id", "product_id").agg(F.count(F.lit(1)).alias("booked")))
+    per_row = place(booked, logs, site_columns=("warehouse_code", "warehouse_name")).groupBy(*[F.col(c).alias(f"_{c}") for c in ON_HAND_KEY]).agg(
+        F.sum("booked").alias("booked_lines"))
+    stock = on_hand_from_balance(bin_balance(moves), logs)
+    same = [stock[c].eqNullSafe(per_row[f"_{c}"]) for c in ON_HAND_KEY]
+    return stock.join(per_row, same, "left").select(*stock.columns, F.coalesce("booked_lines", F.lit(0)).alias("booked_lines"))
+
+
 def unresolved_requests(lines: DataFrame, logs: ChangeLogs) -> DataFrame:
     """Lines that cannot be placed, with the first failing reason."""
     return (_classify(lines, logs).filter(F.col("reason").isNotNull())

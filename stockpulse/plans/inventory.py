@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockpulse.operators import audits as A
 from stockpulse.operators import changes as C
+from stockpulse.operators import delivery as D
+from stockpulse.operators import forecast
+from stockpulse.operators import ledger as L
 from stockpulse.operators import requests as R
 from stockpulse.operators import stock as S
 from stockpulse.operators import timeline as TL
@@ -251,3 +254,62 @@ def transfer_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def operator_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movements, units and corrections per operator and day."""
     return S.operator_activity(_logs(spark, base_dir))
+
+
+def stock_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units on hand per site, SKU and month of receipt."""
+    return L.stock_age(_logs(spark, base_dir))
+
+
+def close_ledger_period(spark: SparkSession, base_dir: str, cutoff: str = "2026-04-01 00:00:00", root: str | None = None) -> DataFrame:
+    """The ledger with movements before ``cutoff`` replaced by opening balances, written with its archive to ``root``."""
+    book = L.close_period(_logs(spark, base_dir).movements, cutoff, root or f"{new_work_dir(spark, 'closed-ledger')}/ledger")
+    return book.ledger().select("kind", "id", "location_id", "product_id", F.col("qty").cast("long").alias("qty"), "created_at", "movement_count")
+
+
+def month_end_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-end stock of January to June 2026 that differs from what was known at the time."""
+    return L.month_end_restatement(_logs(spark, base_dir), [datetime.date(2026, m, 1) for m in range(2, 8)])
+
+
+def stock_statements(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Stock statements of January to June 2026, written to ``path`` with a folder per month and site."""
+    lines = L.stock_statements(_logs(spark, base_dir), [datetime.date(2026, m, 1) for m in range(1, 7)])
+    target = path or f"{new_work_dir(spark, 'statements')}/lines"
+    folders = lines.withColumns({"statement_month": F.col("month"), "site": F.col("warehouse_code")})
+    folders.sortWithinPartitions("statement_month", "site", "line_no").write.partitionBy("statement_month", "site").parquet(target)
+    return spark.read.schema(lines.schema).parquet(target).select(*lines.columns)
+
+
+def promise_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock on hand promised to requested shipments, first come first served."""
+    return L.promise_stock(_requests(spark, base_dir), _logs(spark, base_dir))
+
+
+def suggest_reorder_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reorder point per SKU from the weekly shipments of its busiest site, January to June 2026."""
+    return L.suggest_reorder_points(_logs(spark, base_dir), datetime.date(2026, 1, 1), datetime.date(2026, 6, 30))
+
+
+def suspect_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movements far out of line for their product, written to a quarantine table, and stock without them."""
+    placed = materialize(L.placed_quantities(_logs(spark, base_dir)), "placed-quantities")
+    return materialize(L.suspect_quantities(placed), "suspect-movements")
+
+
+def book_requests(spark: SparkSession, base_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """On-hand stock after every proposed line that can be placed is booked in the ledger at ``ledger_path``, once."""
+    logs, path = _logs(spark, base_dir), ledger_path or new_work_dir(spark, "booked-requests")
+    R.book_once(R.resolve_movements(_requests(spark, base_dir), logs), path)
+    return R.on_hand_with_bookings(logs, path)
+
+
+def alerts_to_resend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Low-stock alerts in force whose last post never reached the endpoint."""
+    return D.alerts_to_resend(low_stock_alerts(spark, base_dir), read_table(spark, base_dir, "alert_posts"),
+                              read_table(spark, base_dir, "delivery_attempts"))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units each SKU is expected to ship in June 2026, from the months before."""
+    return forecast.demand_forecast(_logs(spark, base_dir), datetime.date(2026, 1, 1), datetime.date(2026, 6, 1))

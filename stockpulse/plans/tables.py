@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from stockpulse.functions.time import utc_date_of_millis
 from stockpulse.operators import changes as C
 from stockpulse.operators import delivery as D
 from stockpulse.operators import stock as S
 from stockpulse.operators import timeline as TL
 from stockpulse.session import materialize, new_work_dir
+from stockpulse.sinks.daily import DailyLedger
 from stockpulse.sinks.versioned import Versions
 from stockpulse.sources.capture import snapshot_offset
 from stockpulse.sources.schemas import ROW_COLUMNS
@@ -82,3 +86,19 @@ def ingest_change_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 def alert_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, how many alerts were posted, retried, delivered, failed and are pending."""
     return D.delivery_report(read_table(spark, base_dir, "alert_posts"), read_table(spark, base_dir, "delivery_attempts"))
+
+
+def load_partitioned_ledger(spark: SparkSession, base_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Captured movements loaded month by month into a ledger split by day; returns what each load changed per day.
+
+    Changes without a capture time come with the first month.
+    """
+    changes = read_table(spark, base_dir, "movement_changes")
+    month = F.trunc(utc_date_of_millis("__source_ts_ms"), "month")
+    months = sorted((r[0] for r in changes.select(month).distinct().collect()), key=lambda m: (m is not None, m))
+    dated = [m for m in months if m is not None]
+    ledger = DailyLedger(spark, ledger_path or new_work_dir(spark, "daily-ledger"))
+    reports = [ledger.load(changes.where(F.coalesce(month, F.lit(dated[0])) == F.lit(m))).select(F.lit(m).alias("load_month"), "*")
+               for m in dated]
+    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame(
+        [], "load_month date, movement_day date, added long, removed long, changed long, rows_after long")
