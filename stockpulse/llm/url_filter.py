@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from stockpulse.llm.text import lower_ascii
 from stockpulse.session import materialize
 
-# Above this many bytes a level is not sent to the executors; split the rules by verdict or host.
-MAX_FILTER_BYTES = 256 << 20
+# Size of the largest filter that is sent to the executors. More keys are judged in several passes.
+FILTER_BYTES = 64 << 20
 HASHES = 4
+BITS_PER_KEY = 10
+# Unlisted keys that a level lets through are about 1 in 85; filters leave room for more.
+LET_THROUGH = 0.02
+# Words of a filter that one task puts in order.
+CHUNK_BITS = 12
 
 
 def host_of(url: Column) -> Column:
@@ -43,19 +48,19 @@ class BloomLevel:
         return F.coalesce(hit, F.lit(False))
 
 
-def bloom_level(keys: DataFrame, n_keys: int, bits_per_key: int = 10) -> BloomLevel:
-    """A filter over the column ``key``; its size follows the number of keys, and is checked."""
-    bits = 64 * max(1, math.ceil(n_keys * bits_per_key / 64))
-    if bits // 8 > MAX_FILTER_BYTES:
-        raise ValueError(f"{n_keys} keys need a filter of {bits // 8} bytes; at most {MAX_FILTER_BYTES} are sent out")
+def bloom_level(keys: DataFrame, n_keys: int) -> BloomLevel:
+    """A filter over the column ``key``; its size follows the number of keys."""
+    bits = 64 * max(1, math.ceil(n_keys * BITS_PER_KEY / 64))
     at = F.explode(F.array(*[F.pmod(F.xxhash64(F.lit(s), F.col("key")), F.lit(bits)) for s in range(HASHES)]))
     filled = (keys.select(at.alias("at"))
               .groupBy(F.shiftright("at", 6).alias("w"))
               .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 AS int))")).alias("v")))
     every = keys.sparkSession.range(bits // 64).withColumnRenamed("id", "w")
-    words = (every.join(filled, "w", "left")
-             .agg(F.array_sort(F.collect_list(F.struct("w", F.coalesce("v", F.lit(0)).alias("v")))).alias("all"))
-             .select(F.col("all.v").alias("packed")))
+    chunks = (every.join(filled, "w", "left").groupBy(F.shiftright("w", CHUNK_BITS).alias("chunk"))
+              .agg(F.array_sort(F.collect_list(F.struct("w", F.coalesce("v", F.lit(0)).alias("v")))).alias("all"))
+              .select("chunk", F.col("all.v").alias("words")))
+    words = (chunks.agg(F.array_sort(F.collect_list(F.struct("chunk", "words"))).alias("all"))
+             .select(F.flatten("all.words").alias("packed")))
     return BloomLevel(bits, materialize(words, "bloom"))
 
 
@@ -88,7 +93,13 @@ def in_cascade(levels: list[BloomLevel], key: Column) -> Column:
     return listed
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") -> DataFrame:
+def passes_needed(n_rules: int, n_universe: int, filter_bytes: int) -> int:
+    """Into how many passes keys are dealt by hash so that every filter of a pass stays below ``filter_bytes``."""
+    most = max(min(n_rules, n_universe), n_universe * LET_THROUGH)
+    return max(1, math.ceil(most * BITS_PER_KEY / 8 / filter_bytes))
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """The rule and verdict of each url: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
 
     ``rules`` has ``rule`` (host, then path from its first slash) and ``verdict`` (allow or block).
@@ -98,8 +109,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
 
     The key universe is every (host suffix, path start) that the urls offer in a shape, that is a
     number of host labels and a path length, which some rule has. One cascade per verdict answers
-    exactly, so urls are never joined with the rules, however many there are. Of rules the driver
-    reads only their distinct shapes.
+    exactly, so urls are never joined with the rules, however many there are. Keys that need filters
+    beyond ``filter_bytes`` are dealt by hash into passes, each with cascades of its own, so memory
+    stays bounded and the result is the same. Of rules the driver reads only their distinct shapes.
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parts = rules.where(F.col("rule").isNotNull()).select(
@@ -117,21 +129,29 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
 
     keys = F.array_distinct(F.array_compact(F.array(*[offered(*s) for s in shapes])))
     universe = materialize(urls.select(F.explode(keys).alias("key")).distinct(), "url-keys")
-    cascades = {v: build_cascade(parts.where(F.col("verdict") == v).select("key").distinct(), universe)
-                for v in ("allow", "block")}
-
-    def longest(levels: list[BloomLevel]) -> Column:
-        """The longest listed key of a url; null if there is none."""
-        found = [F.when(in_cascade(levels, F.col(f"_keys.{i}")), F.struct(F.length(f"_keys.{i}").alias("n"), F.col(f"_keys.{i}").alias("key")))
-                 for i in names] if levels else []
-        return F.array_max(F.array(*found)) if found else F.lit(None).cast("struct<n: int, key: string>")
-
+    passes = passes_needed(parts.count(), universe.count(), filter_bytes)
     names = [f"k{i}" for i in range(len(shapes))]
-    best = urls.withColumn("_keys", F.struct(*[offered(*s).alias(i) for s, i in zip(shapes, names)])).select(
-        "page_id", "host", "path", longest(cascades["allow"]).alias("a"), longest(cascades["block"]).alias("b"))
+    nothing = F.lit(None).cast("struct<n: int, key: string>")
+    best = urls.select("*", nothing.alias("allow"), nothing.alias("block"))
+    for turn in range(passes):
+        def due(key: Column) -> Column:
+            return F.pmod(F.xxhash64(F.lit(-1), key), F.lit(passes)) == turn if passes > 1 else F.lit(True)
+
+        def longest(verdict: str) -> Column:
+            """The longest key of a url listed under a verdict, of this pass and those before; null if there is none."""
+            listed = parts.where((F.col("verdict") == verdict) & due(F.col("key"))).select("key").distinct()
+            levels = build_cascade(listed, universe.where(due(F.col("key"))))
+            found = [F.when(due(key) & in_cascade(levels, key), F.struct(F.length(key).alias("n"), key.alias("key")))
+                     for key in (F.col(f"_keys.{i}") for i in names)] if levels else []
+            return F.greatest(F.col(verdict), F.array_max(F.array(*found))) if found else F.col(verdict)
+
+        best = best.withColumn("_keys", F.struct(*[offered(*s).alias(i) for s, i in zip(shapes, names)])).select(
+            "page_id", "host", "path", longest("allow").alias("allow"), longest("block").alias("block"))
+        if passes > 1:
+            best = materialize(best, "url-verdicts")
     # Where one rule is listed under both verdicts, it blocks.
-    blocked = F.coalesce(F.col("b.n"), F.lit(-1)) >= F.coalesce(F.col("a.n"), F.lit(-1))
-    rule = F.when(blocked, F.col("b.key")).otherwise(F.col("a.key"))
+    blocked = F.coalesce(F.col("block.n"), F.lit(-1)) >= F.coalesce(F.col("allow.n"), F.lit(-1))
+    rule = F.when(blocked, F.col("block.key")).otherwise(F.col("allow.key"))
     return best.select("page_id", "host", "path", rule.alias("rule"),
                        F.when(rule.isNull(), F.lit(default)).when(blocked, F.lit("block"))
                        .otherwise(F.lit("allow")).alias("verdict"))
