@@ -18,6 +18,8 @@ MAX_DISTANCE = 4
 SEED = 42
 # Rows that one task compares with each other; fuller groups are dealt out as pairs of blocks.
 GROUP_LIMIT = 4096
+# Fingerprints that may share a group by chance. Keys get longer with the collection to keep to it.
+CHANCE_MEETINGS = 64
 
 _SPACES = str.maketrans("\t\n\x0b\x0c\r", "     ")
 _LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
@@ -108,18 +110,27 @@ def _link_sorted(keys: np.ndarray, values: np.ndarray, limit: int) -> tuple[np.n
     return np.concatenate(a), np.concatenate(b)
 
 
-def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def bands_in_key(n_fingerprints: int, max_distance: int = MAX_DISTANCE) -> int:
+    """The least number of bands a key must join so that groups stay small however many fingerprints there are."""
+    joined = 2
+    while n_fingerprints > CHANCE_MEETINGS * 2 ** (64 * joined / (max_distance + joined)):
+        joined += 1
+    return joined
+
+
+def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, group_limit: int = GROUP_LIMIT, joined: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints ``fp`` (distinct) at most ``max_distance`` bits apart.
 
-    Fingerprints that differ in at most d bits agree in two of d + 2 bands, so each goes to one
-    group for every two bands. Within a group, pivot distances discard most pairs. A group beyond
+    Fingerprints that differ in at most d bits agree in j of d + j bands, so each goes to one group
+    for every choice of j bands (``joined``). A larger j gives the same links from more and smaller
+    groups; see :func:`bands_in_key`. Within a group, pivot distances discard most pairs. A group beyond
     ``group_limit`` is cut into blocks, and each pair of blocks is compared in a group of its own:
     tasks stay bounded and no pair is missed.
     """
-    bands = max_distance + 2
+    bands = max_distance + joined
     cuts = [round(64 * i / bands) for i in range(bands + 1)]
     masks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(cuts, cuts[1:])]
-    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in (x | y for x, y in itertools.combinations(masks, 2))]
+    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in map(sum, itertools.combinations(masks, joined))]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
     keyed = distinct.select("fp", F.explode(keys).alias("key"))
     # Few keys are too full; the join sends them to every task only if they are as few as expected.
@@ -160,7 +171,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_
     """
     marked = materialize(fingerprints(docs, shingle_words), "simhash")
     distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("least")), "simhash")
-    groups = connected_components(near_links(distinct.select("fp"), max_distance))
+    links = near_links(distinct.select("fp"), max_distance, joined=bands_in_key(distinct.count(), max_distance))
+    groups = connected_components(links)
     joined = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component"))
     named = joined.join(joined.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("fp", "component_id")
