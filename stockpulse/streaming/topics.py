@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from stockpulse.functions.changes import ms_to_timestamp, op_code
 from stockpulse.sources.schemas import CHANGE_META, CHANGE_TABLES, REQUIRED_COLUMNS, ROW_COLUMNS, SCHEMAS
-from stockpulse.sources.tables import stream_table
+from stockpulse.sources.tables import stream_table, topic_path
 
 # Every row column of the four tables, first seen first; a topic fills the ones it has.
 ALL_COLUMNS: list[tuple[str, object]] = []
@@ -34,17 +34,11 @@ def read_topics(spark: SparkSession, folder: str, tables=CHANGE_TABLES, max_file
     """Stream the change topics with declared schemas and union them in the shared layout.
 
     With ``per_table_folders`` each topic is a folder ``<folder>/<table>/`` of
-    Parquet files; otherwise the files ``<table>.parquet`` in ``folder``.
+    Parquet files; otherwise ``<table>.parquet`` in ``folder``, a file or a folder of files.
     """
-    parts = []
-    for table in tables:
-        if per_table_folders:
-            df = stream_table(spark, f"{folder}/{table}", table, max_files_per_trigger=max_files_per_trigger)
-        else:
-            df = stream_table(spark, folder, table, max_files_per_trigger=max_files_per_trigger,
-                              file_glob=f"{table}.parquet")
-        parts.append(to_shared_layout(df, table))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [
+        to_shared_layout(stream_table(spark, topic_path(folder, table, per_table_folders), table, max_files_per_trigger), table)
+        for table in tables])
 
 
 def missing_required(table_col: str = "source_table") -> Column:
