@@ -20,7 +20,6 @@ from stockpulse.functions import stock as S
 from stockpulse.functions.time import utc_date_of_millis
 from stockpulse.operators.audits import versions_in_force
 from stockpulse.operators.stock import ON_HAND_KEY
-from stockpulse.session import materialize
 from stockpulse.sources.tables import ChangeLogs
 
 def _far() -> Column:
@@ -71,9 +70,11 @@ def key_pieces(logs: ChangeLogs, first_day) -> DataFrame:
     j = _overlap(folded, bins, "location_id", "b_")
     j = _overlap(j, sites, "b_warehouse_id", "s_")
     j = _overlap(j, prods, "product_id", "p_")
-    return (j.groupBy(F.col("s_code").alias("warehouse_code"), F.col("p_sku").alias("sku"),
-                      F.col("s_name").alias("warehouse_name"), F.col("p_name").alias("product_name"),
-                      F.col("p_unit").alias("unit"), "valid_from", "valid_to")
+    named = j.select(F.col("s_code").alias("warehouse_code"), F.col("p_sku").alias("sku"),
+                     F.col("s_name").alias("warehouse_name"), F.col("p_name").alias("product_name"),
+                     F.col("p_unit").alias("unit"), "valid_from", "valid_to", "qty", "n", "last_at", "p_min_stock")
+    # Every later step works within a key, so this is the last time that rows move between tasks.
+    return (named.repartition(*ON_HAND_KEY).groupBy(*ON_HAND_KEY, "valid_from", "valid_to")
             .agg(F.sum("qty").alias("qty"), F.sum("n").alias("n"), F.max("last_at").alias("last_at"),
                  F.max(F.coalesce(F.col("p_min_stock"), F.lit(0))).alias("min_stock")))
 
@@ -86,38 +87,32 @@ def key_states(pieces: DataFrame) -> DataFrame:
 
     Sums come from +/- deltas at piece ends, accumulated along the key's event
     days. Maxima of open-ended pieces (most of them) are running maxima along
-    the same window. Maxima of pieces that end are looked up for the key's
-    event days inside each piece's range with a range-filtered equi-join; there
-    are few such pieces and few event days per key.
+    the same window. A piece that ends gives its maxima to each of the key's
+    event days inside its range; a key has at most one event day per captured day.
     """
     ends_at = F.col("valid_to")
-    starts = pieces.select(*ON_HAND_KEY, F.col("valid_from").alias("day"), "qty", "n",
-                           F.when(ends_at.isNull(), F.col("last_at")).alias("open_last"),
-                           F.when(ends_at.isNull(), F.col("min_stock")).alias("open_min"))
-    ends = (pieces.filter(ends_at.isNotNull())
-            .select(*ON_HAND_KEY, ends_at.alias("day"), (-F.col("qty")).alias("qty"), (-F.col("n")).alias("n"),
-                    F.lit(None).cast("timestamp").alias("open_last"), F.lit(None).cast("int").alias("open_min")))
-    deltas = (starts.unionByName(ends).groupBy(*ON_HAND_KEY, "day")
-              .agg(F.sum("qty").alias("dq"), F.sum("n").alias("dn"), F.max("open_last").alias("open_last"),
-                   F.max("open_min").alias("open_min")))
-    per_key = Window.partitionBy(*ON_HAND_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    running = deltas.select(*ON_HAND_KEY, "day", F.sum("dq").over(per_key).alias("on_hand"),
-                            F.sum("dn").over(per_key).alias("movement_count"),
-                            F.max("open_last").over(per_key).alias("open_last"),
-                            F.max("open_min").over(per_key).alias("open_min"))
-
-    closed = pieces.filter(ends_at.isNotNull()).select(
-        *[F.col(k).alias(f"c_{k}") for k in ON_HAND_KEY], "valid_from", "valid_to", "last_at", "min_stock")
-    days = running.select(*ON_HAND_KEY, "day")
-    cover = [days[k] == closed[f"c_{k}"] for k in ON_HAND_KEY]
-    in_range = (days["day"] >= closed["valid_from"]) & (days["day"] < closed["valid_to"])
-    closed_max = (days.join(closed, [*cover, in_range], "inner")
-                  .groupBy(*ON_HAND_KEY, "day")
-                  .agg(F.max("last_at").alias("closed_last"), F.max("min_stock").alias("closed_min")))
-    return (running.join(closed_max, [*ON_HAND_KEY, "day"], "left")
-            .select(*ON_HAND_KEY, "day", F.col("on_hand").cast("long").alias("on_hand"), "movement_count",
-                    F.coalesce(F.greatest("open_min", "closed_min"), F.lit(0)).cast("int").alias("min_stock"),
-                    S.trunc_millis(F.greatest("open_last", "closed_last")).alias("last_movement_at")))
+    key = Window.partitionBy(*ON_HAND_KEY)
+    dated = pieces.withColumn("days", F.array_union(F.collect_set("valid_from").over(key), F.collect_set("valid_to").over(key)))
+
+    def event(day: Column, **values: Column) -> Column:
+        kinds = {"qty": "long", "n": "long", "open_last": "timestamp", "open_min": "int", "closed_last": "timestamp", "closed_min": "int"}
+        return F.struct(day.alias("day"), *[values.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()])
+
+    last_at, min_stock, qty, n = (F.col(c) for c in ("last_at", "min_stock", "qty", "n"))
+    still_open = F.array(event(F.col("valid_from"), qty=qty, n=n, open_last=last_at, open_min=min_stock))
+    inside = F.filter("days", lambda d: (d >= F.col("valid_from")) & (d < ends_at))
+    closed = F.concat(F.array(event(F.col("valid_from"), qty=qty, n=n), event(ends_at, qty=-qty, n=-n)),
+                      F.transform(inside, lambda d: event(d, closed_last=last_at, closed_min=min_stock)))
+    events = (dated.select(*ON_HAND_KEY, F.inline(F.when(ends_at.isNull(), still_open).otherwise(closed)))
+              .groupBy(*ON_HAND_KEY, "day")
+              .agg(F.sum("qty").alias("dq"), F.sum("n").alias("dn"),
+                   *[F.max(c).alias(c) for c in ("open_last", "open_min", "closed_last", "closed_min")]))
+    so_far = key.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    open_last, open_min = F.max("open_last").over(so_far), F.max("open_min").over(so_far)
+    return events.select(
+        *ON_HAND_KEY, "day", F.sum("dq").over(so_far).cast("long").alias("on_hand"), F.sum("dn").over(so_far).alias("movement_count"),
+        F.coalesce(F.greatest(open_min, "closed_min"), F.lit(0)).cast("int").alias("min_stock"),
+        S.trunc_millis(F.greatest(open_last, "closed_last")).alias("last_movement_at"))
 
 
 def alert_states(states: DataFrame) -> DataFrame:
@@ -130,10 +125,9 @@ def alert_states(states: DataFrame) -> DataFrame:
 
 
 def daily_alert_states(logs: ChangeLogs) -> DataFrame:
-    """Alert state of every key on each of its event days, materialized once."""
+    """Alert state of every key on each of its event days, with all days of a key in one task."""
     first_day = first_capture_day(logs).first()["first_day"]
-    pieces = materialize(key_pieces(logs, first_day), "alert-pieces")
-    return materialize(alert_states(key_states(pieces)), "alert-states")
+    return alert_states(key_states(key_pieces(logs, first_day)))
 
 
 def alert_changelog(logs: ChangeLogs) -> DataFrame:
