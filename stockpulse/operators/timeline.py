@@ -158,9 +158,8 @@ def alert_history_daily(logs: ChangeLogs) -> DataFrame:
     w = Window.partitionBy(*ON_HAND_KEY).orderBy("day")
     graded = states.withColumn("grade", F.when(F.col("alerting"), F.col("severity")))
     spans = graded.withColumn("until", F.lead("day").over(w)).filter(F.col("grade").isNotNull())
-    plus = spans.select(F.col("day"), "grade", F.lit(1).alias("d"))
-    minus = spans.filter(F.col("until").isNotNull()).select(F.col("until").alias("day"), "grade", F.lit(-1).alias("d"))
-    deltas = plus.unionByName(minus).groupBy("day", "grade").agg(F.sum("d").alias("d"))
+    steps = F.array(F.struct("day", F.lit(1).alias("d")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("d")))
+    deltas = spans.select("grade", F.inline(steps)).groupBy("day", "grade").agg(F.sum("d").alias("d"))
     days = None
     for df in logs.by_table().values():
         d = df.select(capture_day(F.lit(first_day)).alias("day")).distinct()
