@@ -13,7 +13,7 @@ from stockpulse.functions import stock as S
 from stockpulse.functions.changes import is_delete
 from stockpulse.functions.time import utc_date, utc_instant
 from stockpulse.operators.changes import current_rows, latest_per_key
-from stockpulse.operators.running import running_aggregate
+from stockpulse.operators.running import numbered, running_aggregate
 from stockpulse.operators.stock import current_movements, place
 from stockpulse.sources.schemas import MOVEMENT_COLUMNS
 from stockpulse.sources.tables import ChangeLogs
@@ -162,17 +162,24 @@ def stock_statements(logs: ChangeLogs, months: Sequence[datetime.date]) -> DataF
     balances = dated.groupBy("location_id", "product_id", "month").agg(
         F.sum(S.signed_qty()).alias("net"),
         *[F.sum(F.when(F.col("type") == kind, S.signed_qty()).otherwise(F.lit(0))).alias(name) for name, kind in kinds.items()])
-    counted = _placed_pairs(balances, logs).groupBy(*PAIR, "month").agg(*[F.sum(c).alias(c) for c in ("net", *kinds)])
-    # A month without movements has a line too.
-    calendar = counted.select(*PAIR).distinct().select(*PAIR, F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
-    filled = counted.unionByName(calendar, allowMissingColumns=True).groupBy(*PAIR, "month").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("net", *kinds)])
-    closing = F.sum("net").over(Window.partitionBy(*PAIR).orderBy(F.col("month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
-    line = F.row_number().over(Window.partitionBy("month", "warehouse_code").orderBy("sku"))
-    return (filled.withColumn("closing", closing).where(F.col("month").isNotNull()).select(
-        "month", *PAIR, line.alias("line_no"), (F.col("closing") - F.col("net")).alias("opening"), "received",
-        (-F.col("shipped")).alias("shipped"), "corrected",
-        (F.col("net") - F.col("received") - F.col("shipped") - F.col("corrected")).alias("other"), "closing"))
+    # Rows meet their site and SKU one by one; its months are then summed side by side, so those without movements count too.
+    placed = _placed_pairs(balances, logs).repartition(*PAIR)
+
+    def total(name: str, of: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of, F.col(name))), F.lit(0)).cast("long")
+
+    pairs = placed.groupBy(*PAIR).agg(
+        total("net", F.col("month").isNull()).alias("before"),
+        *[total(c, F.col("month") == F.lit(m)).alias(f"{c}_{k}") for k, m in enumerate(months) for c in ("net", *kinds)])
+    lines, opening = [], F.col("before")
+    for k, m in enumerate(months):
+        net, received, shipped, corrected = (F.col(f"{c}_{k}") for c in ("net", *kinds))
+        lines.append(F.struct(
+            F.lit(m).alias("month"), opening.alias("opening"), received.alias("received"), (-shipped).alias("shipped"),
+            corrected.alias("corrected"), (net - received - shipped - corrected).alias("other"), (opening + net).alias("closing")))
+        opening = opening + net
+    return numbered(pairs, "warehouse_code", "sku", "line_no").select(*PAIR, "line_no", F.inline(F.array(*lines))).select(
+        "month", *PAIR, "line_no", "opening", "received", "shipped", "corrected", "other", "closing")
 
 
 def suggest_reorder_points(logs: ChangeLogs, first: datetime.date, last: datetime.date, days: int = 7, percent: int = 95) -> DataFrame:

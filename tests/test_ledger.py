@@ -95,6 +95,11 @@ def test_lines_are_booked_once(spark):
     assert rows(R.on_hand_with_bookings(logs, path), "on_hand", "booked_lines", "last_movement_at") == [(5, 2, at(6, 1, 2))]
 
 
+def test_statements_make_their_months_after_all_rows_have_met(spark):
+    plan = L.stock_statements(logs_of(spark, [move(1, 10, 1, at(1))]), [datetime.date(2026, 1, 1)])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and plan.index("Generate") < plan.index("Join")
+
+
 def test_reorder_point_covers_the_busiest_weeks(spark):
     # Ten days give four runs of seven; all four hold day 5, one holds day 9 too.
     moves = [move(1, -3, 1, at(1, 5)), move(2, -4, 2, at(1, 10))]
