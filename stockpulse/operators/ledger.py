@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stockpulse.functions import stock as S
@@ -188,15 +190,20 @@ def suggest_reorder_points(logs: ChangeLogs, first: datetime.date, last: datetim
     moves = current_movements(logs, ["product_id", "location_id", "type", "qty", "created_at"])
     outs = moves.where((F.col("type") == "out") & day.between(F.lit(first), F.lit(last)))
     balances = outs.groupBy("location_id", "product_id", F.datediff(day, F.lit(first)).alias("day")).agg(F.sum(S.shipped_qty()).alias("units"))
-    daily = _placed_pairs(balances, logs).groupBy(*PAIR, "day").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
     runs = (last - first).days + 2 - days
     rank = -(-runs * percent // 100)
-    # A day counts in each run that holds it; runs without a shipment are zero.
-    starts = F.sequence(F.greatest(F.col("day") - (days - 1), F.lit(0)), F.least(F.col("day"), F.lit(runs - 1)))
-    totals = daily.select(*PAIR, F.explode(starts).alias("start"), "units").groupBy(*PAIR, "start").agg(F.sum("units").alias("units"))
-    shipped = F.collect_list("units")
-    needs = totals.groupBy(*PAIR).agg(
-        F.element_at(F.sort_array(F.concat(shipped, F.array_repeat(F.lit(0).cast("long"), F.lit(runs) - F.size(shipped)))), rank).alias("need"))
+
+    @F.pandas_udf("long")
+    def need(day: pd.Series, units: pd.Series) -> pd.Series:
+        """What covers enough runs of each pair; a day counts in each run that holds it, and runs without a shipment are zero."""
+        shipped = np.zeros((len(day), runs + days), np.int64)
+        np.add.at(shipped, (np.repeat(np.arange(len(day)), day.map(len)), np.concatenate(day.to_list()) + 1), np.concatenate(units.to_list()))
+        so_far = shipped.cumsum(axis=1)
+        return pd.Series(np.partition(so_far[:, days:] - so_far[:, :-days], rank - 1, axis=1)[:, rank - 1])
+
+    # A pair's days are kept in one row, and its runs exist only while that row is worked on.
+    needs = _placed_pairs(balances, logs).repartition(*PAIR).groupBy(*PAIR).agg(
+        F.collect_list("day").alias("day"), F.collect_list(F.coalesce("units", F.lit(0))).alias("units")).select("sku", need("day", "units").alias("need"))
     suggested = needs.groupBy("sku").agg(F.greatest(F.max("need"), F.lit(0)).cast("long").alias("suggested_min_stock"))
     now = current_rows(logs.products, ["sku", "min_stock"]).groupBy("sku").agg(F.max(F.coalesce("min_stock", F.lit(0))).cast("int").alias("min_stock"))
     return suggested.join(now, "sku").select("sku", "min_stock", "suggested_min_stock")

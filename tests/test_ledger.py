@@ -108,6 +108,11 @@ def test_reorder_point_covers_the_busiest_weeks(spark):
     assert points == [[(3,)], [(7,)]]
 
 
+def test_reorder_points_need_no_row_per_run(spark):
+    points = L.suggest_reorder_points(logs_of(spark, [move(1, -3, 1, at(1, 5))]), datetime.date(2026, 1, 1), datetime.date(2026, 1, 10))
+    assert "Generate" not in points._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_typing_error_is_set_aside(spark):
     moves = [move(i, 10 + i, i, at(1)) for i in range(1, 4)] + [move(9, -2**31, 9, at(2), "in"), move(10, 0, 10, at(2), "in")]
     placed = L.placed_quantities(logs_of(spark, moves))
