@@ -87,11 +87,12 @@ class Sender:
     seed: int = 0
 
     def send_all(self, requests: pd.DataFrame, batch_col: str) -> pd.DataFrame:
-        rng = random.Random(self.seed)
         out = []
         for rec in requests.itertuples(index=False):
             key = "|".join(str(getattr(rec, c)) for c in ON_HAND_KEY)
             idem = f"{key}|{getattr(rec, batch_col)}"
+            # Seeded by request, so waits don't depend on the order in which keys arrive.
+            rng = random.Random(f"{self.seed}|{idem}")
             attempts, status, waited = 0, None, 0.0
             while True:
                 attempts += 1
@@ -112,11 +113,17 @@ class Sender:
 
 
 def deliver(requests: DataFrame, sender: Sender, parallelism: int, batch_col: str = "batch_date") -> DataFrame:
-    """Send every request; failures are reported as outcomes and later alerts still go out."""
+    """Send every request; failures are reported as outcomes and later alerts still go out.
+
+    At most ``parallelism`` tasks send at once. They get each key's requests in order, so they have
+    nothing to sort however many there are.
+    """
     schema = (f"{batch_col} {requests.schema[batch_col].dataType.simpleString()}, "
               + ", ".join(f"{c} string" for c in ON_HAND_KEY)
               + ", attempts int, status int, delivered boolean, error string, backoff_s double")
-    ordered = requests.repartition(parallelism, *ON_HAND_KEY).sortWithinPartitions(*ON_HAND_KEY, batch_col)
+    request = F.struct(batch_col, *[c for c in requests.columns if c not in (batch_col, *ON_HAND_KEY)])
+    keys = requests.groupBy(*ON_HAND_KEY).agg(F.sort_array(F.collect_list(request)).alias("requests"))
+    ordered = keys.repartition(parallelism, *ON_HAND_KEY).select(*ON_HAND_KEY, F.inline("requests"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

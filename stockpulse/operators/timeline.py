@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from stockpulse.functions import stock as S
 from stockpulse.functions.time import utc_date_of_millis
 from stockpulse.operators.audits import versions_in_force
+from stockpulse.operators.changes import tasks_for
 from stockpulse.operators.stock import ON_HAND_KEY
 from stockpulse.sources.tables import ChangeLogs
 
@@ -73,8 +74,9 @@ def key_pieces(logs: ChangeLogs, first_day) -> DataFrame:
     named = j.select(F.col("s_code").alias("warehouse_code"), F.col("p_sku").alias("sku"),
                      F.col("s_name").alias("warehouse_name"), F.col("p_name").alias("product_name"),
                      F.col("p_unit").alias("unit"), "valid_from", "valid_to", "qty", "n", "last_at", "p_min_stock")
-    # Every later step works within a key, so this is the last time that rows move between tasks.
-    return (named.repartition(*ON_HAND_KEY).groupBy(*ON_HAND_KEY, "valid_from", "valid_to")
+    # Every later step works within a key, so this is the last time that rows move between tasks. Their
+    # number follows the ledger, since a key's days take far more memory than the rows sent here.
+    return (named.repartition(tasks_for(logs.movements), *ON_HAND_KEY).groupBy(*ON_HAND_KEY, "valid_from", "valid_to")
             .agg(F.sum("qty").alias("qty"), F.sum("n").alias("n"), F.max("last_at").alias("last_at"),
                  F.max(F.coalesce(F.col("p_min_stock"), F.lit(0))).alias("min_stock")))
 

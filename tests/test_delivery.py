@@ -82,3 +82,9 @@ def test_per_key_order(spark):
           .withColumn("batch_date", F.to_date("batch_date")))
     out = D.deliver(D.alert_requests(df), D.Sender(transport, sleep=lambda s: None), 3).collect()
     assert [str(r.batch_date) for r in out] == ["2026-01-01", "2026-01-02", "2026-01-03"]
+
+
+def test_sending_tasks_have_nothing_to_sort(spark, capsys):
+    D.deliver(D.alert_requests(_changelog(spark)), D.Sender(_scripted({})), 2).explain()
+    sending = capsys.readouterr().out.split("REPARTITION_BY_NUM")[0]
+    assert "MapInPandas" in sending and "Sort" not in sending
