@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from stockpulse.functions import stock as S
 from stockpulse.functions.changes import is_delete
 from stockpulse.functions.time import utc_date, utc_instant
-from stockpulse.operators.changes import current_rows, latest_per_key
+from stockpulse.operators.changes import current_rows, latest_per_key, tasks_for
 from stockpulse.operators.running import numbered, running_aggregate
 from stockpulse.operators.stock import current_movements, place
 from stockpulse.sources.schemas import MOVEMENT_COLUMNS
@@ -105,7 +105,9 @@ def month_end_restatement(logs: ChangeLogs, month_ends: Sequence[datetime.date])
     ends = [utc_instant(f"{day} 00:00:00") for day in month_ends]
     n = len(ends)
     columns = ["location_id", "product_id", "qty", "counts_from", "_gone", "_offset"]
-    versions = latest_per_key(logs.movements.select(
+    # Sums for all month ends are wide, so each task takes a fixed part of the ledger, and rows move before they are summed.
+    tasks = tasks_for(logs.movements)
+    versions = latest_per_key(logs.movements.repartition(tasks, "id").select(
         "id", "location_id", "product_id", "qty", _ends_passed(F.col("created_at"), ends).alias("counts_from"),
         is_delete().alias("_gone"), "_offset", _ends_passed(F.timestamp_millis("__source_ts_ms"), ends).alias("known_from")),
         ["id", "known_from"])
@@ -121,7 +123,8 @@ def month_end_restatement(logs: ChangeLogs, month_ends: Sequence[datetime.date])
     sums = {f"{side}_{k}": total(k, known) for k in range(n) for side, known in (
         ("reported", (F.col("known_from") <= k) & (F.coalesce("known_to", F.lit(n + 1)) > k)),
         ("restated", F.col("known_to").isNull()))}
-    balances = in_force.groupBy("location_id", "product_id").agg(*[v.alias(name) for name, v in sums.items()])
+    balances = (in_force.repartition(tasks, "location_id", "product_id").groupBy("location_id", "product_id")
+                .agg(*[v.alias(name) for name, v in sums.items()]))
     pairs = _placed_pairs(balances, logs).groupBy(*PAIR).agg(*[F.sum(name).cast("long").alias(name) for name in sums])
     rows = F.array(*[F.struct(F.lit(day).alias("month_end"), F.col(f"reported_{k}").alias("reported_on_hand"),
                               F.col(f"restated_{k}").alias("restated_on_hand")) for k, day in enumerate(month_ends)])

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.operators import delivery as D
+from stockpulse.operators import changes, delivery as D
 from stockpulse.operators import forecast, ledger as L, stock as S
 from stockpulse.operators import requests as R
 from stockpulse.sinks.daily import DailyLedger
@@ -67,6 +67,13 @@ def test_month_ends_show_late_corrected_and_deleted_movements(spark):
     assert got == [(ends[0], 105, 98, -7), (ends[1], 96, 98, 2), (ends[2], 99, 98, -1)]
 
 
+def test_month_ends_take_more_tasks_for_a_longer_ledger(spark, monkeypatch, capsys):
+    monkeypatch.setattr(changes, "CHANGES_PER_TASK", 1)
+    logs = logs_of(spark, [move(i, 1, i, at(1)) for i in range(1, 41)])
+    L.month_end_restatement(logs, [datetime.date(2026, 2, 1)]).explain()
+    assert capsys.readouterr().out.count(", 40), REPARTITION_BY_NUM") == 2
+
+
 def test_statements_carry_stock_over_months_without_movements(spark):
     moves = [move(1, 10, 1, None), move(2, 5, 2, at(1, 3)), move(3, -4, 3, at(3, 3)), move(4, -1, 4, at(3, 4), "adjust"), move(5, 2, 5, at(3, 5), "found")]
     got = L.stock_statements(logs_of(spark, moves), [datetime.date(2026, m, 1) for m in (1, 2, 3)])
